@@ -51,13 +51,13 @@ def parse_us_date(col) -> Column:
     """``MM/DD/YYYY`` text as a date; null when missing or not a real date."""
     c = _col(col)
     return F.when(c.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
-                  F.try_to_date(c, F.lit("MM/dd/yyyy")))
+                  F.try_to_date(c, "MM/dd/yyyy"))
 
 
 def parse_compact_date(col) -> Column:
     """``YYYYMMDD`` text as a date; null when missing or not a real date."""
     c = _col(col)
-    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def hash_rank(seed: str, *cols) -> Column:
@@ -66,7 +66,7 @@ def hash_rank(seed: str, *cols) -> Column:
     Used instead of ``rand()`` so a sample can be recomputed (and checked)
     from the key alone, under any partitioning.
     """
-    return F.md5(F.concat_ws(":", F.lit(seed), *[_col(c) for c in cols]))
+    return F.md5(F.concat_ws(":", F.lit(seed), *[_col(c).cast("string") for c in cols]))
 
 
 @dataclass(frozen=True)
