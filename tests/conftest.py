@@ -86,3 +86,26 @@ def assert_same(df, root: str, sql: str):
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
         assert a == b, (a, b)
+
+
+def assert_same_json(df, root: str, sql: str, json_cols):
+    """Like assert_same, with the named columns compared as JSON values."""
+    import json
+
+    idx = [df.columns.index(c) for c in json_cols]
+
+    def fix(rows):
+        out = []
+        for r in rows:
+            r = list(r)
+            for i in idx:
+                if r[i] is not None:
+                    r[i] = json.dumps(json.loads(r[i]), sort_keys=True)
+            out.append(tuple(r))
+        return out
+
+    got = normalize(fix([tuple(r) for r in df.collect()]))
+    want = normalize(fix(duck_rows(root, sql)))
+    assert len(got) == len(want), (len(got), len(want))
+    for a, b in zip(got, want):
+        assert a == b, (a, b)
