@@ -18,7 +18,12 @@ import pytest
 
 os.environ["TZ"] = "UTC"
 time.tzset()
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+_REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, _REPO)
+# Python workers must import the library and the test modules (test doubles
+# are pickled by reference).
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [_REPO, os.path.join(_REPO, "tests")] + [p for p in [os.environ.get("PYTHONPATH")] if p])
 
 
 def data_dir(scale: str) -> str:
