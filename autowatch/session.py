@@ -72,3 +72,29 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
         return f"{root}/{name}-{uuid.uuid4().hex}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by executor Python workers (once per context).
+
+    Steps that run Python on executors (``mapInPandas``) pickle functions by
+    reference to their module, so the workers must be able to import it.
+    Where the package is installed on the workers this is harmless; elsewhere
+    a zip of it is written to the work folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import shutil
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = new_run_dir(spark, "pyfiles")
+    if "://" in out:
+        out = tempfile.mkdtemp(prefix="autowatch-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out, "autowatch"), "zip",
+                                  root_dir=os.path.dirname(pkg), base_dir=os.path.basename(pkg))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -24,11 +24,16 @@ from pyspark.sql import functions as F
 
 from autowatch.schemas import RESPONSE_SCHEMA
 
-Transport = Callable[[str, float], tuple]
+# A transport takes one request (a dict of the request row) and a timeout in
+# seconds and returns (status, body); it raises when no reply came.
+Transport = Callable[[dict, float], tuple]
 
+RECORDED = ("_rec_status", "_rec_body", "_rec_error")
 
-def http_get(url: str, timeout: float) -> tuple:
-    """GET ``url``; returns (status, body).  Raises on a transport failure."""
+
+def http_get(request: dict, timeout: float) -> tuple:
+    """GET the request's URL; returns (status, body).  Raises on a transport failure."""
+    url = request["url"]
     try:
         with urllib.request.urlopen(url, timeout=timeout) as r:
             return r.status, r.read().decode("utf-8", "replace")
@@ -42,7 +47,8 @@ def _fetch_partition(transport: Transport, retries: int, timeout: float, pause:
         first = True
         for pdf in batches:
             out = []
-            for row in pdf.itertuples(index=False):
+            for row in pdf.to_dict("records"):
+                row = {k: (None if isinstance(v, float) and v != v else v) for k, v in row.items()}
                 if not first and pause > 0:
                     time.sleep(pause)
                 first = False
@@ -51,14 +57,14 @@ def _fetch_partition(transport: Transport, retries: int, timeout: float, pause:
                 while attempts < retries:
                     attempts += 1
                     try:
-                        status, body = transport(row.url, timeout)
+                        status, body = transport(row, timeout)
                         error = None
                         break
                     except Exception as e:  # a failed request is data, not a crash
                         error = f"{type(e).__name__}: {e}"
                         if attempts < retries and retry_pause > 0:
                             time.sleep(retry_pause)
-                d = row._asdict()
+                d = {k: v for k, v in row.items() if k not in RECORDED}
                 d.update(status=status, attempts=attempts, body=body, error=error,
                          fetched_at=clock())
                 out.append(d)
@@ -78,31 +84,45 @@ def fetch_by_key(requests: DataFrame, transport: Transport = http_get, retries:
     bounds the parallelism, and so the request rate, independently of the
     data's partitioning.
     """
+    from autowatch.session import ship_package
+    ship_package(requests.sparkSession)
     pause = partitions / requests_per_second if requests_per_second else 0.0
     keyed = requests.select(*[F.col(c) if c in requests.columns else F.lit(None).cast(t).alias(c)
                               for c, t in (("response_id", "bigint"), ("endpoint", "string"),
                                            ("modelYear", "string"), ("make", "string"),
                                            ("model", "string"), ("VehicleId", "bigint"),
-                                           ("url", "string"))])
+                                           ("url", "string"))],
+                            *[c for c in RECORDED if c in requests.columns])
     return keyed.repartition(partitions).mapInPandas(
         _fetch_partition(transport, retries, timeout, pause, retry_pause, clock), RESPONSE_SCHEMA)
 
 
-def replay_landed(requests: DataFrame, landed: DataFrame, keys: list[str]) -> DataFrame:
-    """Offline replay: answer each request from the latest landed response.
+def replayed(request: dict, timeout: float) -> tuple:
+    """Transport answering from a recorded reply carried on the request row.
+
+    A recorded reply without a status stands for a request that timed out,
+    so it raises and goes through the same retries as a live one.
+    """
+    if request.get("_rec_status") is None:
+        raise TimeoutError(request.get("_rec_error") or "no reply recorded")
+    return int(request["_rec_status"]), request.get("_rec_body")
+
+
+def attach_recorded(requests: DataFrame, landed: DataFrame, keys: list[str]) -> DataFrame:
+    """Carry the latest landed reply for each request's key onto the request.
 
-    A request with no landed response gets a null status and an error, so
-    it stays due.  This is a join, so it scales with both tables.
+    This is a join, so replaying scales with both tables; ``replayed`` then
+    serves the reply inside ``fetch_by_key``.
     """
     from autowatch.functions.columns import desc
     from autowatch.operators.dedup import keep_first
-    latest = keep_first(landed.select(*keys, "response_id", "status", "attempts", "body",
-                                      "error", "fetched_at"),
+    latest = keep_first(landed.select(*keys, "response_id", "status", "body", "error", "fetched_at"),
                         keys, [desc("fetched_at"), desc("response_id")])
-    j = requests.join(latest, keys, "left")
-    return j.select(
-        "response_id", "endpoint",
-        *[c for c in ("modelYear", "make", "model", "VehicleId")],
-        "url", "status", "attempts", "body",
-        F.when(F.col("fetched_at").isNull(), F.lit("not recorded")).otherwise(F.col("error")).alias("error"),
-        "fetched_at")
+    rec = latest.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
+                        F.col("status").alias("_rec_status"), F.col("body").alias("_rec_body"),
+                        F.col("error").alias("_rec_error"))
+    # Unused key parts are null on both sides (a rating request has no
+    # model), so keys match null-safely.
+    cond = [requests[k].eqNullSafe(rec[f"_rk_{k}"]) for k in keys]
+    j = requests.join(rec, cond, "left")
+    return j.drop(*[f"_rk_{k}" for k in keys])

@@ -72,6 +72,8 @@ def _unzip(batch_lines: int):
 def read_archives(spark: SparkSession, path: str, glob: str = "*.zip",
                   batch_lines: int = 50_000) -> DataFrame:
     """One row per line of every member of every ZIP under ``path``."""
+    from autowatch.session import ship_package
+    ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
     return files.select("path", "content").mapInPandas(_unzip(batch_lines), LINES_SCHEMA)
 
@@ -119,6 +121,8 @@ def write_archives(lines: DataFrame, out_dir: str, partitions: int = 8) -> DataF
     one row per member written, with its line count.  ``out_dir`` must be a
     folder every executor can write to.
     """
+    from autowatch.session import ship_package
+    ship_package(lines.sparkSession)
     os.makedirs(_local(out_dir), exist_ok=True)
     ordered = (lines.repartition(partitions, "archive")
                     .sortWithinPartitions("archive", "member", "line_id"))

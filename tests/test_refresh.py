@@ -44,8 +44,8 @@ class FakeTransport:
     def __init__(self, script):
         self.script = script
 
-    def __call__(self, url, timeout):
-        key = url.rsplit("/", 1)[-1]
+    def __call__(self, request, timeout):
+        key = request["url"].rsplit("/", 1)[-1]
         step = self.script[key]
         n = self.calls.get(key, 0)
         self.calls[key] = n + 1
