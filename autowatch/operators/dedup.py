@@ -48,6 +48,16 @@ def keep_first(df: DataFrame, keys: list[str], order: list[SortSpec]) -> DataFra
     return df.groupBy(*keys).agg(F.min(packed).alias("_m")).select(*out)
 
 
+def merge_batch(table: DataFrame, batch: DataFrame, reduce=None) -> DataFrame:
+    """Append ``batch`` to ``table`` and reduce the result.
+
+    ``reduce`` is the table's dedup rule (whole-row distinct by default).
+    Rows missing from a later batch are never removed: a fetch only adds.
+    """
+    merged = table.unionByName(batch.select(*table.columns))
+    return (reduce or dedup_rows)(merged)
+
+
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Whole-row distinct; nulls compare equal."""
     return df.distinct()

@@ -28,10 +28,6 @@ from autowatch.sources.store import Store
 from autowatch.sources.tables import read_table
 
 
-def _enc_path(col):
-    return F.replace(percent_encode(col), F.lit("%2F"), F.lit("%2F"))
-
-
 # Request URL of each endpoint, from the request's key columns.
 def request_url(endpoint: str, base: str = API_BASE) -> F.Column:
     y, mk, md = percent_encode("modelYear"), percent_encode("make"), percent_encode("model")
@@ -49,6 +45,19 @@ def request_url(endpoint: str, base: str = API_BASE) -> F.Column:
                         F.lit("/model/"), md)
     if endpoint == "ratings":
         return F.concat(F.lit(f"{base}/SafetyRatings/VehicleId/"), F.col("VehicleId").cast("string"))
+    if endpoint in ("complaint_years", "recall_years"):
+        kind = "c" if endpoint == "complaint_years" else "r"
+        return F.lit(f"{base}/products/vehicle/modelYears?issueType={kind}")
+    if endpoint in ("complaint_makes", "recall_makes"):
+        kind = "c" if endpoint == "complaint_makes" else "r"
+        return F.concat(F.lit(f"{base}/products/vehicle/makes?modelYear="), y,
+                        F.lit(f"&issueType={kind}"))
+    if endpoint == "rating_years":
+        return F.lit(f"{base}/SafetyRatings")
+    if endpoint == "rating_makes":
+        return F.concat(F.lit(f"{base}/SafetyRatings/modelyear/"), y)
+    if endpoint == "rating_models":
+        return F.concat(F.lit(f"{base}/SafetyRatings/modelyear/"), y, F.lit("/make/"), mk)
     raise ValueError(endpoint)
 
 

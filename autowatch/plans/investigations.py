@@ -59,6 +59,13 @@ def load_investigations_from(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return parse_lines(lines, field_names(docs, INVESTIGATIONS_DICTIONARY))
 
 
+def load_investigations_from_archives(spark: SparkSession, archive_dir: str,
+                                      docs: DataFrame) -> DataFrame:
+    """The investigations table straight from the published ZIP archives."""
+    lines = read_archives(spark, archive_dir).select(F.col("line_no").alias("line_id"), "line")
+    return load_investigations_from(lines, docs)
+
+
 def load_investigations(spark: SparkSession, root: str) -> DataFrame:
     """The investigations table: every flat-file line, named by its dictionary."""
     return load_investigations_from(read_table(spark, root, "investigation_lines"),

@@ -42,3 +42,38 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back with its declared schema (quoted newlines kept)."""
     return (spark.read.schema(schema).options(**CSV_OPTIONS)
             .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+
+
+# The yearly parent-company sales file as published: a header row with these
+# names, a comma list of member makes in Automaker.
+SALES_FILE_SCHEMA = T.StructType([
+    T.StructField("Automaker", T.StringType()),
+    T.StructField("Umbrella", T.StringType()),
+    T.StructField("Year", T.IntegerType()),
+    T.StructField("Sold Autos", T.LongType()),
+    T.StructField("Status", T.StringType()),
+    T.StructField("World Rank", T.IntegerType()),
+])
+
+
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The sales CSV with the stored table's column names (quoted commas kept)."""
+    df = (spark.read.schema(SALES_FILE_SCHEMA).option("header", "true").option("quote", '"')
+          .option("escape", '"').option("mode", "FAILFAST").csv(path))
+    return df.withColumnsRenamed({"Sold Autos": "Sold_Autos", "World Rank": "World_Rank"})
+
+
+def read_delimited(spark: SparkSession, path: str, names: list[str], sep: str = "\t",
+                   null_tokens: tuple[str, ...] = ("", "N/A", "NA", "NULL")) -> DataFrame:
+    """Headerless delimited text files as all-text columns named ``names``.
+
+    Quoted fields may span lines (``multiLine``); the null tokens become
+    nulls.  Short rows leave their last columns null.
+    """
+    if not names:
+        raise ValueError("no column names")
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    df = (spark.read.schema(schema).option("sep", sep).option("header", "false")
+          .option("quote", '"').option("escape", '"').option("multiLine", "true").csv(path))
+    return df.select(*[F.when(F.col(f"`{n}`").isin(*null_tokens), F.lit(None).cast("string"))
+                       .otherwise(F.col(f"`{n}`")).alias(n) for n in names])
