@@ -23,9 +23,31 @@ BASE_CONF = {
     "spark.ui.enabled": "false",
     # Side effects (API requests) must not be duplicated by speculative tasks.
     "spark.speculation": "false",
+    # Target shuffle partitions of ~128 MB after adaptive coalescing.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
 }
 
 
+def cluster_conf(executors: int, cores_per_executor: int) -> dict:
+    """Settings sized for a cluster run over large stores.
+
+    Shuffles start with three partitions per core and adaptive execution
+    coalesces them towards the advisory size, so small daily increments and
+    full-store merges both get sensible task sizes; streaming state lives in
+    RocksDB (on local disk, checkpointed to the shared folder) instead of
+    the executor heap.
+    """
+    cores = max(1, executors * cores_per_executor)
+    return {
+        "spark.sql.shuffle.partitions": str(3 * cores),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def get_spark(app: str = "autowatch", master: str | None = None,
               shuffle_partitions: int | None = None,
               extra: dict | None = None) -> SparkSession:
