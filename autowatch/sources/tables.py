@@ -60,3 +60,30 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def append_table(df: DataFrame, path: str, skip_empty: bool = True) -> bool:
+    """Append rows to a Parquet table, creating it on first use.
+
+    An empty payload writes nothing (so it never creates an empty table with
+    a guessed schema).  Returns whether anything was written.
+    """
+    if skip_empty and df.isEmpty():
+        return False
+    df.write.mode("append").parquet(path)
+    return True
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace a table with a full snapshot, refusing to overwrite its own input.
+
+    Spark reads lazily, so overwriting a folder the plan still reads would
+    delete the input before it is read; such a plan must be written to a new
+    folder instead.
+    """
+    target = path.rstrip("/")
+    for f in df.inputFiles():
+        local = f[len("file:"):] if f.startswith("file:") else f
+        if local.startswith(target + "/") or local == target:
+            raise ValueError(f"{path} is read by the plan being written; write a new snapshot")
+    df.write.mode("overwrite").parquet(path)

@@ -54,3 +54,19 @@ def test_endpoint_urls(spark):
     assert urls["ratings"].endswith("/SafetyRatings/VehicleId/7")
     assert urls["recall_makes"].endswith("makes?modelYear=2024&issueType=r")
     assert all(" " not in u for u in urls.values())
+
+
+def test_append_and_replace(spark, tmp_path):
+    from autowatch.sources.tables import append_table, replace_table
+    import pytest
+    p = str(tmp_path / "t")
+    empty = spark.createDataFrame([], "k int")
+    assert append_table(empty, p) is False
+    assert append_table(spark.createDataFrame([(1,)], "k int"), p)
+    assert append_table(spark.createDataFrame([(2,)], "k int"), p)
+    assert sorted(r.k for r in spark.read.parquet(p).collect()) == [1, 2]
+    with pytest.raises(ValueError):
+        replace_table(spark.read.parquet(p).filter("k > 1"), p)
+    q = str(tmp_path / "u")
+    replace_table(spark.read.parquet(p).filter("k > 1"), q)
+    assert [r.k for r in spark.read.parquet(q).collect()] == [2]
