@@ -81,9 +81,14 @@ def replace_table(df: DataFrame, path: str) -> None:
     delete the input before it is read; such a plan must be written to a new
     folder instead.
     """
-    target = path.rstrip("/")
+    import re
+
+    def norm(p: str) -> str:
+        return re.sub(r"^file:/*", "/", p).rstrip("/")
+
+    target = norm(path)
     for f in df.inputFiles():
-        local = f[len("file:"):] if f.startswith("file:") else f
+        local = norm(f)
         if local.startswith(target + "/") or local == target:
             raise ValueError(f"{path} is read by the plan being written; write a new snapshot")
     df.write.mode("overwrite").parquet(path)
