@@ -35,3 +35,24 @@ def test_streams_equal_batch_results(spark, medium, split_root, which):
     assert_same(jobs.stream_new_complaints_daily(spark, root), medium, NEW_DAILY_SQL)
     assert_same(jobs.stream_severe_complaint_alerts(spark, root), medium, ALERTS_SQL)
     assert_same(jobs.stream_response_health(spark, root), medium, HEALTH_SQL)
+
+
+def test_merge_stream_restarts_from_its_checkpoint(spark, medium, tmp_path):
+    from autowatch.operators import dedup
+    from autowatch.schemas import COMPLAINT_COLUMNS, COMPLAINT_SCHEMA
+    from autowatch.sources.tables import read_table
+    src = str(tmp_path / "landing" / "api_responses.parquet")
+    responses = read_table(spark, medium, "api_responses").repartition(4)
+    parts = responses.randomSplit([0.5, 0.5], seed=7)
+    parts[0].write.parquet(src)
+    work = str(tmp_path / "work")
+    jobs.merge_complaints_stream(jobs.table_stream(spark, str(tmp_path / "landing"), "api_responses"), work)
+    first = {d for d in os.listdir(f"{work}/complaint_log") if d.startswith("batch=")}
+    parts[1].write.mode("append").parquet(src)
+    jobs.merge_complaints_stream(jobs.table_stream(spark, str(tmp_path / "landing"), "api_responses"), work)
+    after = {d for d in os.listdir(f"{work}/complaint_log") if d.startswith("batch=")}
+    assert first < after
+    log = spark.read.schema(COMPLAINT_SCHEMA).parquet(f"{work}/complaint_log")
+    stored = read_table(spark, medium, "complaints").select(*COMPLAINT_COLUMNS, "fetched_at")
+    merged = dedup.dedup_complaints(stored.unionByName(log.select(*COMPLAINT_COLUMNS, "fetched_at")))
+    assert_same_json(merged, medium, refresh.REFRESH_COMPLAINTS_SQL, ["products"])
