@@ -113,7 +113,7 @@ def refresh_catalog_run(store: Store, run_id: str, catalog: DataFrame, responses
             defaults = {**defaults, "tracker": F.lit(name)}
             new = (tracking.init_tracker(src.select("VehicleId"), keys, defaults)
                    .join(t.select("VehicleId").distinct(), "VehicleId", "left_anti")
-                   .join(src.dropDuplicates(["VehicleId"]), "VehicleId", "left"))
+                   .join(dedup.keep_first(src, ["VehicleId"], []), "VehicleId", "left"))
             for c in TRACKER_SCHEMA.fieldNames():
                 if c not in new.columns:
                     new = new.withColumn(c, F.lit(None).cast(TRACKER_SCHEMA[c].dataType))
