@@ -200,3 +200,41 @@ def models_without_complaints(car_models: DataFrame, complaints: DataFrame) -> D
                   "left_anti")
 
 
+
+
+def rating_changes(ratings: DataFrame) -> DataFrame:
+    """Versions at which a vehicle's overall rating changed.
+
+    Versions stamped at the same time are first reduced to one (the newest
+    rating rule's tie-break), then each is compared with the one before it;
+    a vehicle's first version is not a change.  A window per VehicleId holds
+    one vehicle's few versions.
+    """
+    from autowatch.operators.dedup import keep_first
+    v = keep_first(ratings, ["VehicleId", "rating_updated_on"], [])
+    w = Window.partitionBy("VehicleId").orderBy("rating_updated_on")
+    prev = F.lag("OverallRating").over(w)
+    first = F.row_number().over(w) == 1
+    return (v.select("VehicleId", "ModelYear", "Make", "Model", "rating_updated_on",
+                     prev.alias("previous_rating"), F.col("OverallRating").alias("overall_rating"),
+                     first.alias("_first"))
+            .filter(~F.col("_first") & ~F.col("previous_rating").eqNullSafe(F.col("overall_rating")))
+            .drop("_first"))
+
+
+def recalled_vehicle_complaints(survivors: DataFrame, recalls: DataFrame) -> DataFrame:
+    """Per recall campaign: vehicles covered and the complaints filed on them.
+
+    Complaints are counted per vehicle before the join, so the join sees one
+    row per vehicle however many complaints a popular model has.
+    """
+    per_vehicle = survivors.groupBy("modelYear", "make", "model").agg(
+        F.count(F.lit(1)).alias("_n"), _n(F.col("crash")).alias("_crash"))
+    covered = (recalls.select("NHTSACampaignNumber", F.col("ModelYear").alias("modelYear"),
+                              F.col("Make").alias("make"), F.col("Model").alias("model"))
+               .dropna().distinct())
+    j = covered.join(per_vehicle, ["modelYear", "make", "model"], "left")
+    return j.groupBy("NHTSACampaignNumber").agg(
+        F.count(F.lit(1)).alias("vehicles"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("complaints"),
+        F.coalesce(F.sum("_crash"), F.lit(0)).cast("bigint").alias("crash_complaints"))

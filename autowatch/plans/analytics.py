@@ -84,6 +84,16 @@ def model_year_check(spark: SparkSession, root: str) -> DataFrame:
     })
 
 
+def rating_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles whose overall star rating changed from one stored version to the next."""
+    return A.rating_changes(read_table(spark, root, "ratings"))
+
+
+def recalled_vehicle_complaints(spark: SparkSession, root: str) -> DataFrame:
+    """Complaints filed on the vehicles each recall campaign covers."""
+    return A.recalled_vehicle_complaints(_survivors(spark, root), read_table(spark, root, "recalls"))
+
+
 # ---- SQL stating the results -------------------------------------------------
 
 _S = f"({SURVIVING_COMPLAINTS_SQL})"
@@ -199,3 +209,38 @@ MODEL_YEAR_CHECK_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, {_class(c)} AS year_class, count(*) AS rows FROM {t} GROUP BY ALL"
     for t, c in (("complaints", "modelYear"), ("recalls", "ModelYear"),
                  ("vehicle_catalog", "modelYear"), ("fetch_tracker", "modelYear")))
+
+_RATING_TIES = ", ".join(f"{c} ASC NULLS LAST" for c in (
+    "OverallRating", "OverallFrontCrashRating", "FrontCrashDriversideRating",
+    "FrontCrashPassengersideRating", "OverallSideCrashRating", "SideCrashDriversideRating",
+    "SideCrashPassengersideRating", "combinedSideBarrierAndPoleRating_Front",
+    "combinedSideBarrierAndPoleRating_Rear", "sideBarrierRating_Overall", "RolloverRating",
+    "RolloverRating2", "RolloverPossibility", "RolloverPossibility2", "dynamicTipResult",
+    "SidePoleCrashRating", "NHTSAElectronicStabilityControl", "NHTSAForwardCollisionWarning",
+    "NHTSALaneDepartureWarning", "ModelYear", "Make", "Model", "VehicleDescription"))
+
+RATING_CHANGES_SQL = f"""
+WITH v AS (SELECT * EXCLUDE (_rn) FROM (
+             SELECT *, row_number() OVER (PARTITION BY VehicleId, rating_updated_on
+                                          ORDER BY {_RATING_TIES}) AS _rn FROM ratings)
+           WHERE _rn = 1),
+l AS (SELECT VehicleId, ModelYear, Make, Model, rating_updated_on,
+             lag(OverallRating) OVER (PARTITION BY VehicleId ORDER BY rating_updated_on) AS previous_rating,
+             OverallRating AS overall_rating,
+             row_number() OVER (PARTITION BY VehicleId ORDER BY rating_updated_on) AS _pos
+      FROM v)
+SELECT * EXCLUDE (_pos) FROM l
+WHERE _pos > 1 AND previous_rating IS DISTINCT FROM overall_rating
+"""
+
+RECALLED_VEHICLE_COMPLAINTS_SQL = f"""
+WITH pv AS (SELECT modelYear, make, model, count(*) AS n, count(*) FILTER (WHERE crash) AS c
+            FROM {_S} GROUP BY ALL),
+cv AS (SELECT DISTINCT NHTSACampaignNumber, ModelYear, Make, Model FROM recalls
+       WHERE NHTSACampaignNumber IS NOT NULL AND ModelYear IS NOT NULL AND Make IS NOT NULL
+         AND Model IS NOT NULL)
+SELECT NHTSACampaignNumber, count(*) AS vehicles, CAST(coalesce(sum(n), 0) AS BIGINT) AS complaints,
+       CAST(coalesce(sum(c), 0) AS BIGINT) AS crash_complaints
+FROM cv LEFT JOIN pv ON pv.modelYear = cv.ModelYear AND pv.make = cv.Make AND pv.model = cv.Model
+GROUP BY NHTSACampaignNumber
+"""

@@ -20,6 +20,8 @@ CASES = [
     (J.ratings_distribution, J.RATINGS_DISTRIBUTION_SQL),
     (J.recall_campaign_summary, J.RECALL_CAMPAIGN_SUMMARY_SQL),
     (J.model_year_check, J.MODEL_YEAR_CHECK_SQL),
+    (J.rating_changes, J.RATING_CHANGES_SQL),
+    (J.recalled_vehicle_complaints, J.RECALLED_VEHICLE_COMPLAINTS_SQL),
 ]
 
 
