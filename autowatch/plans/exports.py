@@ -63,6 +63,12 @@ def export_recalls(spark: SparkSession, root: str, out_dir: str | None = None) -
     return _write(spark, recalls_export(read_table(spark, root, "recalls")), "recalls.csv", out_dir)
 
 
+def export_investigations(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the investigations export: the whole parsed flat file."""
+    from autowatch.plans.investigations import load_investigations
+    return _write(spark, load_investigations(spark, root), "investigations.csv", out_dir)
+
+
 EXPORT_COMPLAINT_SCHEMA = T.StructType([f for f in COMPLAINT_SCHEMA.fields if f.name != "fetched_at"])
 
 

@@ -36,3 +36,12 @@ def test_csv_dialect_edge_values(spark, tmp_path):
     assert '"say ""hi"""' in text and ",True," in text
     back = read_csv(spark, path, schema).collect()
     assert [tuple(r) for r in back] == rows
+
+
+def test_investigations_export(spark, medium, tmp_path):
+    from autowatch.plans.investigations import load_investigations
+    out = exports.export_investigations(spark, medium, str(tmp_path))
+    back = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"') \
+        .csv(str(tmp_path / "investigations.csv"))
+    assert back.count() == out.count() == load_investigations(spark, medium).count()
+    assert back.columns == out.columns
