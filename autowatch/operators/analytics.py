@@ -196,8 +196,10 @@ def model_year_check(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 def models_without_complaints(car_models: DataFrame, complaints: DataFrame) -> DataFrame:
     v = car_models.dropna(subset=["modelYear", "make", "model"])
-    return v.join(complaints.select("modelYear", "make", "model"), ["modelYear", "make", "model"],
-                  "left_anti")
+    # Distinct vehicles first: combined map-side, so the anti-join shuffles
+    # one row per vehicle, not one per complaint.
+    seen = complaints.select("modelYear", "make", "model").dropna().distinct()
+    return v.join(seen, ["modelYear", "make", "model"], "left_anti")
 
 
 
