@@ -75,9 +75,16 @@ def register_keys(spark: SparkSession, root: str) -> DataFrame:
                                   ["modelYear", "make", "model"], never_fetched())
 
 
-def counting_fetches(responses: DataFrame, endpoint: str) -> DataFrame:
-    """Responses that stamp a tracker: a 200 with a JSON body, or a 400."""
+def counting_fetches(responses: DataFrame, endpoint: str, stamp_failures: bool = False) -> DataFrame:
+    """Responses that stamp a tracker: a 200 with a JSON body, or a 400.
+
+    A failed fetch (no reply, 5xx, invalid JSON) leaves its key due.
+    ``stamp_failures=True`` stamps those too, with zero records, which
+    reproduces the behaviour of the original single-machine refresh.
+    """
     c = classify(responses.filter(F.col("endpoint") == endpoint))
+    if stamp_failures:
+        return c
     return c.filter(F.col("outcome").isin("ok", "no_field") | (F.col("status") == 400))
 
 
