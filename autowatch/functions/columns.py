@@ -127,3 +127,16 @@ def ordering_struct(df, specs) -> list:
         fields.append(flag.alias(f"_n{i}"))
         fields.append(val.alias(f"_v{i}"))
     return fields
+
+
+def utc_instant(ts) -> Column:
+    """A timestamp literal for a naive UTC ``datetime``, whatever the session zone."""
+    import datetime as _dt
+    aware = ts.replace(tzinfo=_dt.timezone.utc) if ts.tzinfo is None else ts
+    micros = int(aware.timestamp()) * 1_000_000 + aware.microsecond
+    return F.timestamp_micros(F.lit(micros))
+
+
+def utc_date(col) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(col)) / F.lit(86_400_000_000)).cast("int"))

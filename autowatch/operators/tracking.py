@@ -23,12 +23,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from autowatch.functions.columns import SortSpec, asc, desc, hash_rank, year_int
+from autowatch.functions.columns import SortSpec, asc, desc, hash_rank, utc_instant, year_int
 from autowatch.operators.dedup import keep_first
 
 
 def _ts(as_of: dt.datetime) -> Column:
-    return F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+    return utc_instant(as_of)
 
 
 def stale_before(ts: str, as_of: dt.datetime, days: int) -> Column:

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from autowatch.functions.columns import utc_instant
 from autowatch.operators import dedup, tracking
 from autowatch.plans.responses import catalog_records, complaint_records, rating_records, recall_records
 from autowatch.plans.trackers import DEFAULT_AS_OF, counting_fetches, rating_fetches
@@ -83,7 +84,7 @@ def refresh_ratings_run(store: Store, run_id: str, as_of: dt.datetime, ratings:
     stored = store.read("ratings", RATING_SCHEMA, fallback=ratings)
     cols = [c for c in RATING_SCHEMA.fieldNames() if c != "rating_updated_on"]
     parsed = rating_records(responses).select(
-        *cols, F.lit(as_of.isoformat(" ")).cast("timestamp").alias("rating_updated_on"))
+        *cols, utc_instant(as_of).alias("rating_updated_on"))
     merged = dedup.latest_ratings(stored.select(*RATING_SCHEMA.fieldNames()).unionByName(parsed))
     store.commit("ratings", merged, run_id)
     name = "ratings_download_tracker"

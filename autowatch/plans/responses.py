@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from autowatch.functions.columns import year_int
+from autowatch.functions.columns import utc_date, year_int
 from autowatch.schemas import (COMPLAINT_FIELDS, RATING_DASHED_NAMES, RATING_FIELDS,
                                RECALL_FIELDS)
 from autowatch.session import new_run_dir
@@ -117,7 +117,7 @@ def health_daily(o: DataFrame) -> DataFrame:
         return F.count(F.when(p, F.lit(1)))
 
     oc = F.col("outcome")
-    return (o.groupBy("endpoint", F.to_date("fetched_at").alias("day"))
+    return (o.groupBy("endpoint", utc_date("fetched_at").alias("day"))
              .agg(F.count(F.lit(1)).alias("responses"),
                   n(oc.isin("ok", "no_field")).alias("ok"),
                   n(oc == "client_error").alias("client_errors"),

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autowatch.functions.columns import percent_encode
+from autowatch.functions.columns import percent_encode, utc_instant
 from autowatch.operators import tracking
 from autowatch.sources.responses import classify
 from autowatch.sources.tables import read_table
@@ -118,9 +118,9 @@ def tracker_state_summary(spark: SparkSession, root: str,
     """Per tracker: rows, never fetched, stale, fresh and zero-count keys."""
     ft = read_table(spark, root, "fetch_tracker")
     lu = F.col("last_updated")
-    never = lu.isNull() | (lu < F.lit("2000-01-01 00:00:00").cast("timestamp"))
+    never = lu.isNull() | (lu < utc_instant(dt.datetime(2000, 1, 1)))
     cutoff = dt.datetime.combine(as_of.date() - dt.timedelta(days=stale_days), dt.time())
-    stale = ~never & (lu < F.lit(cutoff.isoformat(" ")).cast("timestamp"))
+    stale = ~never & (lu < utc_instant(cutoff))
 
     def n(p):
         return F.count(F.when(p, F.lit(1))).alias

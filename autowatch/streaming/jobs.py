@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autowatch.functions.columns import desc
+from autowatch.functions.columns import desc, utc_date
 from autowatch.operators import dedup, tracking
 from autowatch.plans.responses import complaint_records
 from autowatch.plans.trackers import COMPLAINT_TRACKER_COLUMNS, complaint_tracker, counting_fetches
@@ -193,7 +193,7 @@ def stream_new_complaints_daily(spark: SparkSession, root: str) -> DataFrame:
     """Complaints first seen per UTC day and make, from the complaint stream."""
     work = new_run_dir(spark, "stream-new")
     first = _first_sightings(spark, table_stream(spark, root, "complaints"), work)
-    return (first.groupBy(F.to_date("first.fetched_at").alias("day"), F.col("first.make").alias("make"))
+    return (first.groupBy(utc_date("first.fetched_at").alias("day"), F.col("first.make").alias("make"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -85,3 +85,14 @@ def test_request_urls_percent_encoding(spark, medium):
     df = spark.createDataFrame([("2020", "A B", "X/Y & Z~*+")], "modelYear string, make string, model string")
     url = df.select(trackers.complaint_request_url().alias("u")).first().u
     assert url.endswith("make=A%20B&model=X%2FY%20%26%20Z~%2A%2B&modelYear=2020")
+
+
+def test_clocks_ignore_the_session_zone(spark, medium):
+    before = sorted(map(tuple, trackers.due_complaints(spark, medium).collect()))
+    summary = sorted(map(tuple, trackers.tracker_state_summary(spark, medium).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert sorted(map(tuple, trackers.due_complaints(spark, medium).collect())) == before
+        assert sorted(map(tuple, trackers.tracker_state_summary(spark, medium).collect())) == summary
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
