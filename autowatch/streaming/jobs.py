@@ -32,7 +32,7 @@ from autowatch.plans.trackers import COMPLAINT_TRACKER_COLUMNS, complaint_tracke
 from autowatch.schemas import COMPLAINT_COLUMNS, COMPLAINT_SCHEMA, RESPONSE_SCHEMA, TABLE_SCHEMAS
 from autowatch.session import new_run_dir
 from autowatch.sources.responses import classify
-from autowatch.sources.tables import read_table
+from autowatch.sources.tables import filesystem, path_exists, read_table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 VEHICLE_KEY = ["modelYear", "make", "model"]
@@ -44,8 +44,7 @@ def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int
     The table is either a folder of part files (each file a new arrival) or
     a single file, which a file stream picks out of its folder by name.
     """
-    from autowatch.sources.tables import _fs
-    fs, p = _fs(spark, f"{root.rstrip('/')}/{name}.parquet")
+    fs, p = filesystem(spark, f"{root.rstrip('/')}/{name}.parquet")
     r = (spark.readStream.schema(TABLE_SCHEMAS[name])
          .option("maxFilesPerTrigger", files_per_batch))
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
@@ -57,11 +56,14 @@ def batch_folder(sink: str, batch_id: int) -> str:
     return f"{sink}/batch={batch_id:012d}"
 
 
-def run_available(stream_writer, checkpoint: str) -> None:
-    """Run a stream over everything available now, then stop."""
-    spark_conf = stream_writer._df.sparkSession.conf
-    if spark_conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB:
-        spark_conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+def run_available(spark: SparkSession, stream_writer, checkpoint: str) -> None:
+    """Run a stream over everything available now, then stop.
+
+    State lives in RocksDB (on executor disk, snapshotted to the
+    checkpoint), so large keyed state does not sit on the JVM heap.
+    """
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     q = (stream_writer.option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -69,7 +71,6 @@ def run_available(stream_writer, checkpoint: str) -> None:
 
 def _read_log(spark: SparkSession, sink: str, schema) -> DataFrame:
     """All batch folders of a sink; the ``batch`` partition column is the batch id."""
-    from autowatch.sources.tables import path_exists
     if not path_exists(spark, sink):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(sink)
@@ -90,7 +91,8 @@ def merge_complaints_stream(responses: DataFrame, work: str) -> None:
         latest = tracking.latest_counting(counting_fetches(batch, "complaints"), VEHICLE_KEY)
         latest.write.mode("overwrite").parquet(batch_folder(stamps, batch_id))
 
-    run_available(responses.writeStream.foreachBatch(each), f"{work}/checkpoint")
+    run_available(responses.sparkSession, responses.writeStream.foreachBatch(each),
+                  f"{work}/checkpoint")
 
 
 def stream_merge_complaints(spark: SparkSession, root: str) -> DataFrame:
@@ -119,37 +121,28 @@ def stream_tracker_updates(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- response streams --------------------------------------------------------
 
+def write_batches(sink: str):
+    """A ``foreachBatch`` function writing each batch to its own folder."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(batch_folder(sink, batch_id))
+    return each
+
+
 def stream_dedup_responses(spark: SparkSession, root: str) -> DataFrame:
     """Landed responses with re-landed copies dropped, however late they come.
 
-    Each batch keeps the response_ids not already in the sink (an anti-join
-    against what earlier batches wrote), so the state is the sink itself and
-    no watermark can drop a late response.
+    A streaming ``dropDuplicates`` without a watermark keeps every seen
+    response_id in the state store, so no late copy can slip through and no
+    late original is dropped; each batch only looks up its own ids.
     """
-    sink = f"{new_run_dir(spark, 'stream-responses')}/responses"
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(["response_id"])
-        prior = _prior_batches(spark, sink, batch_id)
-        if prior is not None:
-            new = new.join(prior.select("response_id"), "response_id", "left_anti")
-        new.select(*RESPONSE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            batch_folder(sink, batch_id))
-
-    run_available(table_stream(spark, root, "api_responses").writeStream.foreachBatch(each),
-                  f"{sink}_checkpoint")
+    work = new_run_dir(spark, "stream-responses")
+    sink = f"{work}/responses"
+    unique = table_stream(spark, root, "api_responses").dropDuplicates(["response_id"])
+    run_available(spark, unique.writeStream.outputMode("append").foreachBatch(write_batches(sink)),
+                  f"{work}/checkpoint")
     return _read_log(spark, sink, RESPONSE_SCHEMA).select(*RESPONSE_SCHEMA.fieldNames())
 
 
-def _prior_batches(spark: SparkSession, sink: str, batch_id: int):
-    from autowatch.sources.tables import list_dirs
-    dirs = [d for d in list_dirs(spark, sink) if d.startswith("batch=")
-            and int(d[len("batch="):]) < batch_id]
-    if not dirs:
-        return None
-    return spark.read.schema(RESPONSE_SCHEMA).parquet(*[f"{sink}/{d}" for d in dirs])
-
-
 def stream_response_health(spark: SparkSession, root: str) -> DataFrame:
     """Running totals of outcomes per endpoint (each response counted once)."""
     work = new_run_dir(spark, "stream-health")
@@ -157,11 +150,8 @@ def stream_response_health(spark: SparkSession, root: str) -> DataFrame:
     totals = s.groupBy("endpoint", "outcome").agg(
         F.count(F.lit(1)).alias("responses"), F.sum("records").cast("bigint").alias("records"))
     sink = f"{work}/totals"
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(sink, batch_id))
-
-    run_available(totals.writeStream.outputMode("update").foreachBatch(each), f"{work}/checkpoint")
+    run_available(spark, totals.writeStream.outputMode("update").foreachBatch(write_batches(sink)),
+                  f"{work}/checkpoint")
     log = _read_log(spark, sink, "endpoint string, outcome string, responses bigint, records bigint, "
                                  "batch bigint")
     # Update mode re-emits a changed group; its newest emission is its total.
@@ -179,11 +169,8 @@ def _first_sightings(spark: SparkSession, complaints: DataFrame, work: str) -> D
     first = complaints.groupBy("odiNumber").agg(
         F.min(F.struct("fetched_at", "make", "model", "modelYear")).alias("first"))
     sink = f"{work}/first"
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(sink, batch_id))
-
-    run_available(first.writeStream.outputMode("update").foreachBatch(each), f"{work}/checkpoint")
+    run_available(spark, first.writeStream.outputMode("update").foreachBatch(write_batches(sink)),
+                  f"{work}/checkpoint")
     log = _read_log(spark, sink, FIRST_SCHEMA)
     # A minimum only ever decreases, so the minimum over all emissions is final.
     return log.groupBy("odiNumber").agg(F.min("first").alias("first"))
