@@ -1,8 +1,9 @@
 """ZIP archives of flat files: packing lines into archives and unpacking them.
 
 Unpacking reads each archive with the ``binaryFile`` source (one row, and so
-one task, per archive) and streams every member out in batches of lines, so
-no member is ever held as one Python string.  Lines split at LF only; a CR
+one task, per archive; Spark caps a binary file at 2 GB) and streams every
+member out in batches of lines, so no member is ever held as one Python
+string.  Lines split at LF only; a CR
 before it stays part of the line.
 
 Packing streams rows that Spark has partitioned by archive and sorted by

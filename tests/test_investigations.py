@@ -127,3 +127,20 @@ def test_components_against_union_find(spark, medium):
         comp[find(n)].append(n)
     want = {n: (min(ms), len(ms)) for ms in comp.values() for n in ms}
     assert {r.node: (r.group_id, r.group_size) for r in groups} == want
+
+
+def test_load_fails_on_a_width_mismatch(spark):
+    # Made-up dictionary naming two fields, and three-field lines.
+    text = "\n".join([
+        "Field#  Name         Type/Size  Description",
+        "------  ----------   ---------  -------------------------------",
+        "1       CASE NUMBER  CHAR(10)   Identifier of the case",
+        "2       MAKE         CHAR(25)   Maker of the vehicle", ""])
+    docs = spark.createDataFrame([(1, "INV.txt", text)], "doc_id bigint, doc_name string, text string")
+    lines = spark.createDataFrame([(1, "a\tb\tc"), (2, "d\te\tf")], "line_id bigint, line string")
+    with pytest.raises(inv.DictionaryError):
+        inv.load_investigations_from(lines, docs)
+    ok = spark.createDataFrame([(1, "a\tb"), (2, "c\td"), (3, "e")], "line_id bigint, line string")
+    assert sorted(tuple("" if v is None else v for v in r)
+                  for r in inv.load_investigations_from(ok, docs).collect()) == [
+        ("a", "b"), ("c", "d"), ("e", "")]
