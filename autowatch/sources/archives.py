@@ -19,7 +19,6 @@ import zipfile
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LINES_SCHEMA = T.StructType([

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from autowatch.operators import tracking
 from autowatch.plans import daily, trackers

@@ -1,7 +1,6 @@
 import os
 
 from autowatch.plans import exports
-from autowatch.schemas import COMPLAINT_SCHEMA
 from autowatch.sources.csv import export_csv, read_csv
 from tests.conftest import assert_same, assert_same_json
 

@@ -1,12 +1,9 @@
-import datetime as dt
-
 import pandas as pd
 
 from autowatch.plans import refresh
 from autowatch.sources import api
 from autowatch.sources.store import Store
 from autowatch.sources.tables import read_table
-from autowatch.schemas import RESPONSE_SCHEMA
 from tests.conftest import assert_same, assert_same_json, normalize
 
 

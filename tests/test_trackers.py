@@ -2,7 +2,6 @@ import datetime as dt
 import urllib.parse
 
 import pytest
-from pyspark.sql import functions as F
 
 from autowatch.operators import tracking
 from autowatch.plans import trackers
