@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
-    """``node, group_id``: group_id is the smallest node of its component."""
+                         max_rounds: int | None = None) -> DataFrame:
+    """``node, group_id``: group_id is the smallest node of its component.
+
+    Rounds repeat until no label changes; a ``max_rounds`` bound, when
+    given, raises instead of returning unfinished groups.
+    """
     from autowatch.session import work_dir
 
     work_dir(edges.sparkSession)
@@ -26,9 +30,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         F.col("a").isNotNull() & F.col("b").isNotNull())
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = both.checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")) \
+    labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")) \
                  .select(F.col("a").alias("node"), "label").checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        rounds += 1
+        if max_rounds is not None and rounds > max_rounds:
+            raise RuntimeError(f"components did not settle within {max_rounds} rounds")
         nb = (both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
                   .groupBy("a").agg(F.min("nl").alias("m")))
         step = (labels.join(nb, labels.node == nb.a, "left")

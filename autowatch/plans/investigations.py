@@ -54,17 +54,18 @@ def parse_lines(lines: DataFrame, names: list[str],
         .otherwise(F.col(f"_r.{t}")).alias(n) for t, n in zip(tmp, names)])
 
 
-def check_width(lines: DataFrame, names: list[str], sample: int = 1000) -> None:
+def check_width(lines: DataFrame, names: list[str]) -> None:
     """Fail when the file's usual field count is not the dictionary's.
 
     A dictionary that lost or gained a field would silently shift every
-    column, so the most common field count among up to ``sample`` lines
-    must equal the number of names.  Lines of another width are listed by
-    the width check; they do not fail the load on their own.
+    column, so the most common field count over all lines must equal the
+    number of names.  The count per width is partially aggregated, so only
+    a handful of rows reach the driver.  Lines of another width are listed
+    by the width check; they do not fail the load on their own.
     """
     if not names:
         raise DictionaryError("the dictionary yields no fields")
-    counts = (lines.limit(sample).select(field_count(F.col("line")).alias("n"))
+    counts = (lines.select(field_count(F.col("line")).alias("n"))
               .groupBy("n").count().orderBy(F.desc("count"), "n").limit(1).collect())
     if counts and counts[0]["n"] != len(names):
         raise DictionaryError(f"lines have {counts[0]['n']} fields, the dictionary names {len(names)}")
