@@ -58,6 +58,24 @@ def merge_batch(table: DataFrame, batch: DataFrame, reduce=None) -> DataFrame:
     return (reduce or dedup_rows)(merged)
 
 
+def merge_into_unique(stored: DataFrame, batch: DataFrame, keys: list[str], reduce) -> DataFrame:
+    """Merge ``batch`` into a store that already holds one row per key.
+
+    Only keys present in the batch can change, so the store is split by the
+    batch's distinct keys: untouched rows pass straight through (an anti-join
+    that adaptive execution broadcasts when the batch is small, leaving the
+    store unshuffled) and only the touched rows are reduced together with the
+    batch.  The result equals ``reduce(stored ∪ batch)``.  Key parts match
+    null-safely, as in the reduction's grouping.
+    """
+    touched = batch.select(*keys).distinct()
+    t = touched.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
+    cond = [stored[k].eqNullSafe(t[f"_t_{k}"]) for k in keys]
+    untouched = stored.join(t, cond, "left_anti")
+    affected = stored.join(t, cond, "left_semi")
+    return untouched.unionByName(reduce(affected.unionByName(batch.select(*stored.columns))))
+
+
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Whole-row distinct; nulls compare equal."""
     return df.distinct()

@@ -20,7 +20,7 @@ from autowatch.operators import dedup, tracking
 from autowatch.plans.responses import catalog_records, complaint_records, rating_records, recall_records
 from autowatch.plans.trackers import DEFAULT_AS_OF, counting_fetches, rating_fetches
 from autowatch.schemas import (CATALOG_KEY, COMPLAINT_COLUMNS, COMPLAINT_SCHEMA, RATING_SCHEMA,
-                               RECALL_COLUMNS, RECALL_SCHEMA, TRACKER_SCHEMA)
+                               RECALL_COLUMNS, RECALL_KEY, RECALL_SCHEMA, TRACKER_SCHEMA)
 from autowatch.session import new_run_dir
 from autowatch.sources.store import Store
 from autowatch.sources.tables import read_table
@@ -41,14 +41,27 @@ def _tracker(store: Store, root_tracker: DataFrame, name: str) -> DataFrame:
                       fallback=root_tracker.filter(F.col("tracker") == name))
 
 
+def _merge(store: Store, table: str, stored: DataFrame, parsed: DataFrame, keys: list[str],
+           reduce) -> DataFrame:
+    """Stored rows plus parsed records, reduced to one survivor per key.
+
+    A store snapshot written by an earlier run is already unique per key,
+    so only the keys in this batch are re-decided; the first run starts
+    from the raw append log and reduces it all.
+    """
+    if store.latest(table) is not None:
+        return dedup.merge_into_unique(stored, parsed, keys, reduce)
+    return reduce(stored.unionByName(parsed))
+
+
 def refresh_complaints_run(store: Store, run_id: str, complaints: DataFrame,
                            responses: DataFrame, fetch_tracker: DataFrame,
                            stop_after_facts: bool = False) -> DataFrame:
     """Merge complaint responses into the complaint store; stamp the tracker."""
-    stored = store.read("complaints", COMPLAINT_SCHEMA, fallback=complaints)
-    parsed = complaint_records(responses).select(*COMPLAINT_COLUMNS, "fetched_at")
-    merged = dedup.dedup_complaints(stored.select(*COMPLAINT_COLUMNS, "fetched_at")
-                                    .unionByName(parsed))
+    cols = COMPLAINT_COLUMNS + ["fetched_at"]
+    stored = store.read("complaints", COMPLAINT_SCHEMA, fallback=complaints).select(*cols)
+    parsed = complaint_records(responses).select(*cols)
+    merged = _merge(store, "complaints", stored, parsed, ["odiNumber"], dedup.dedup_complaints)
     store.commit("complaints", merged, run_id)
     if stop_after_facts:
         raise Interrupted("stopped after writing complaints")
@@ -67,9 +80,9 @@ def refresh_recalls_run(store: Store, run_id: str, recalls: DataFrame, responses
     responses stay as they were landed.
     """
     cols = RECALL_COLUMNS + ["fetched_at"]
-    stored = store.read("recalls", RECALL_SCHEMA, fallback=recalls)
+    stored = store.read("recalls", RECALL_SCHEMA, fallback=recalls).select(*cols)
     parsed = recall_records(responses).select(*cols)
-    merged = dedup.dedup_recalls(stored.select(*cols).unionByName(parsed))
+    merged = _merge(store, "recalls", stored, parsed, RECALL_KEY, dedup.dedup_recalls)
     store.commit("recalls", merged, run_id)
     name = "recalls_download_tracker"
     stamped = tracking.record_fetch(_tracker(store, fetch_tracker, name),
@@ -85,7 +98,8 @@ def refresh_ratings_run(store: Store, run_id: str, as_of: dt.datetime, ratings:
     cols = [c for c in RATING_SCHEMA.fieldNames() if c != "rating_updated_on"]
     parsed = rating_records(responses).select(
         *cols, utc_instant(as_of).alias("rating_updated_on"))
-    merged = dedup.latest_ratings(stored.select(*RATING_SCHEMA.fieldNames()).unionByName(parsed))
+    merged = _merge(store, "ratings", stored.select(*RATING_SCHEMA.fieldNames()), parsed,
+                    ["VehicleId"], dedup.latest_ratings)
     store.commit("ratings", merged, run_id)
     name = "ratings_download_tracker"
     stamped = tracking.record_rating(_tracker(store, fetch_tracker, name), rating_fetches(responses))

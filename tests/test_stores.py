@@ -39,3 +39,20 @@ def test_survivor_independent_of_partitioning(spark, small):
     a = sorted(map(tuple, dedup.dedup_complaints(c).collect()), key=lambda r: r[0])
     b = sorted(map(tuple, dedup.dedup_complaints(c.repartition(7, "make")).collect()), key=lambda r: r[0])
     assert a == b
+
+
+def test_merge_into_unique_equals_full_reduce(spark, small):
+    from autowatch.sources.tables import read_table
+    c = read_table(spark, small, "complaints")
+    a, b = c.randomSplit([0.7, 0.3], seed=11)
+    store = dedup.dedup_complaints(a)
+    got = dedup.merge_into_unique(store, b, ["odiNumber"], dedup.dedup_complaints)
+    want = dedup.dedup_complaints(c)
+    key = lambda r: r[0]
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+    r = read_table(spark, small, "recalls")
+    ra, rb = r.randomSplit([0.5, 0.5], seed=5)
+    from autowatch.schemas import RECALL_KEY
+    got = dedup.merge_into_unique(dedup.dedup_recalls(ra), rb, RECALL_KEY, dedup.dedup_recalls)
+    from tests.conftest import normalize
+    assert normalize(map(tuple, got.collect())) == normalize(map(tuple, dedup.dedup_recalls(r).collect()))
