@@ -32,9 +32,18 @@ def _text_booleans(df: DataFrame) -> DataFrame:
         for f in df.schema.fields])
 
 
-def export_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as CSV part files under ``path``."""
-    _text_booleans(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+    """Write ``df`` as CSV part files under ``path``.
+
+    ``single_file=True`` writes one part file (for consumers that need one
+    file); it sends every row through one task, so it is for small exports.
+    A sorted export keeps its order either way: parts are written in range
+    order, and a single file is written after a global sort.
+    """
+    out = _text_booleans(df)
+    if single_file:
+        out = out.coalesce(1)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 
 

@@ -44,3 +44,16 @@ def test_investigations_export(spark, medium, tmp_path):
         .csv(str(tmp_path / "investigations.csv"))
     assert back.count() == out.count() == load_investigations(spark, medium).count()
     assert back.columns == out.columns
+
+
+def test_single_file_keeps_order(spark, medium, tmp_path):
+    out = str(tmp_path / "r.csv")
+    from autowatch.sources.tables import read_table
+    rows = exports.ratings_export(read_table(spark, medium, "ratings"))
+    export_csv(rows, out, single_file=True)
+    parts = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert len(parts) == 1
+    back = read_csv(spark, out, rows.schema).select("ModelYear", "Make", "Model", "VehicleId").collect()
+    keys = [(r.ModelYear, r.Make, r.Model, r.VehicleId) for r in back]
+    assert keys == [(r.ModelYear, r.Make, r.Model, r.VehicleId) for r in
+                    rows.select("ModelYear", "Make", "Model", "VehicleId").collect()]
