@@ -76,9 +76,12 @@ def _fetch_partition(transport: Transport, retries: int, timeout: float, pause:
 def fetch_by_key(requests: DataFrame, transport: Transport = http_get, retries: int = 3,
                  timeout: float = 30.0, requests_per_second: float = 1.0,
                  partitions: int = 1, retry_pause: float = 5.0,
-                 clock=lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)) -> DataFrame:
+                 clock=lambda: dt.datetime.now(dt.timezone.utc)) -> DataFrame:
     """One response row per request row.
 
+    ``clock`` stamps each response; it returns a timezone-aware instant so
+    the stamp does not depend on the session's time zone.
+
     ``requests`` holds the response table's key columns: response_id,
     endpoint, modelYear, make, model, VehicleId and url.  ``partitions``
     bounds the parallelism, and so the request rate, independently of the

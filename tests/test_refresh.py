@@ -1,4 +1,5 @@
 import pandas as pd
+from pyspark.sql import functions as F
 
 from autowatch.plans import refresh
 from autowatch.sources import api
@@ -72,3 +73,20 @@ def test_fetch_by_key_retries_and_failures(spark):
     got = {r.url.rsplit("/", 1)[-1]: (r.status, r.attempts, r.error is None) for r in out}
     assert got == {"two": (200, 1, True), "empty": (200, 1, True), "bad": (400, 1, True),
                    "down": (500, 1, True), "flaky": (200, 3, True), "dead": (None, 3, False)}
+
+
+def test_fetch_stamps_are_instants(spark):
+    import datetime as dt
+    fixed = dt.datetime(2026, 12, 31, 12, 0, tzinfo=dt.timezone.utc)
+    reqs = spark.createDataFrame(pd.DataFrame({"response_id": [1], "endpoint": ["complaints"],
+                                               "url": ["http://fake/two"]}))
+    script = {"two": [(200, '{"results": []}')]}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        row = api.fetch_by_key(reqs, FakeTransport(script), requests_per_second=0, retry_pause=0,
+                               clock=lambda: fixed).select(
+            F.unix_micros("fetched_at")
+            .alias("us")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row.us == int(fixed.timestamp()) * 1_000_000
