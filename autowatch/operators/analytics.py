@@ -21,24 +21,27 @@ def _n(pred):
 def vehicle_safety_profile(survivors: DataFrame, recalls: DataFrame) -> DataFrame:
     """Complaints, crash complaints, campaigns and park-it campaigns per vehicle.
 
-    Both sides are stacked and grouped once (no join), so a vehicle found
-    on only one side still gets zeros on the other.
+    ``recalls`` holds one row per (campaign, vehicle), so per vehicle every
+    row is a distinct campaign and the campaign counts are plain sums (no
+    distinct-count expansion).  Both sides are stacked and grouped once (no
+    join), so a vehicle found on only one side still gets zeros on the
+    other.
     """
     c = survivors.select("modelYear", "make", "model", F.lit(1).alias("_c"),
                          F.when(F.col("crash"), 1).otherwise(0).alias("_crash"),
-                         F.lit(None).cast("string").alias("_camp"),
-                         F.lit(None).cast("string").alias("_park"))
+                         F.lit(0).alias("_camp"), F.lit(0).alias("_park"))
     r = recalls.select(F.col("ModelYear").alias("modelYear"), F.col("Make").alias("make"),
                        F.col("Model").alias("model"), F.lit(0).alias("_c"), F.lit(0).alias("_crash"),
-                       F.col("NHTSACampaignNumber").alias("_camp"),
-                       F.when(F.col("parkIt") | F.col("parkOutSide"), F.col("NHTSACampaignNumber"))
-                       .alias("_park"))
+                       F.when(F.col("NHTSACampaignNumber").isNotNull(), 1).otherwise(0).alias("_camp"),
+                       F.when(F.col("NHTSACampaignNumber").isNotNull()
+                              & F.coalesce(F.col("parkIt") | F.col("parkOutSide"), F.lit(False)), 1)
+                       .otherwise(0).alias("_park"))
     both = c.unionByName(r).dropna(subset=["modelYear", "make", "model"])
     return both.groupBy("modelYear", "make", "model").agg(
         F.sum("_c").cast("bigint").alias("complaints"),
         F.sum("_crash").cast("bigint").alias("crash_complaints"),
-        F.countDistinct("_camp").alias("campaigns"),
-        F.countDistinct("_park").alias("park_it_campaigns"))
+        F.sum("_camp").cast("bigint").alias("campaigns"),
+        F.sum("_park").cast("bigint").alias("park_it_campaigns"))
 
 
 def repeat_vin_complaints(survivors: DataFrame) -> DataFrame:
