@@ -140,3 +140,9 @@ def utc_instant(ts) -> Column:
 def utc_date(col) -> Column:
     """The UTC calendar date of a timestamp, whatever the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(col)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def parse_day_first_date(col) -> Column:
+    """``DD/MM/YYYY`` text (recall report dates) as a date; null when not a real date."""
+    c = _col(col)
+    return F.when(c.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(c, "dd/MM/yyyy"))

@@ -243,3 +243,19 @@ def recalled_vehicle_complaints(survivors: DataFrame, recalls: DataFrame) -> Dat
         F.count(F.lit(1)).alias("vehicles"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("complaints"),
         F.coalesce(F.sum("_crash"), F.lit(0)).cast("bigint").alias("crash_complaints"))
+
+
+def recall_component_trends(recalls: DataFrame) -> DataFrame:
+    """Distinct recall campaigns per component and month the report was received.
+
+    Rows without a component or a valid ``DD/MM/YYYY`` report date are left
+    out.  The distinct count plans as two aggregations (campaigns per
+    component and month first), both combined map-side.
+    """
+    from autowatch.functions.columns import parse_day_first_date
+    month = F.date_format(parse_day_first_date("ReportReceivedDate"), "yyyy-MM")
+    return (recalls.select(F.col("Component").alias("component"), month.alias("month"),
+                           "NHTSACampaignNumber")
+            .filter(F.col("component").isNotNull() & F.col("month").isNotNull())
+            .groupBy("component", "month")
+            .agg(F.countDistinct("NHTSACampaignNumber").alias("campaigns")))

@@ -94,6 +94,11 @@ def recalled_vehicle_complaints(spark: SparkSession, root: str) -> DataFrame:
     return A.recalled_vehicle_complaints(_survivors(spark, root), read_table(spark, root, "recalls"))
 
 
+def recall_component_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Recall campaigns per component and report month."""
+    return A.recall_component_trends(read_table(spark, root, "recalls"))
+
+
 # ---- SQL stating the results -------------------------------------------------
 
 _S = f"({SURVIVING_COMPLAINTS_SQL})"
@@ -244,3 +249,13 @@ SELECT NHTSACampaignNumber, count(*) AS vehicles, CAST(coalesce(sum(n), 0) AS BI
 FROM cv LEFT JOIN pv ON pv.modelYear = cv.ModelYear AND pv.make = cv.Make AND pv.model = cv.Model
 GROUP BY NHTSACampaignNumber
 """
+
+RECALL_COMPONENT_TRENDS_SQL = """
+SELECT Component AS component, strftime(d, '%Y-%m') AS month,
+       count(DISTINCT NHTSACampaignNumber) AS campaigns
+FROM (SELECT *, CASE WHEN regexp_full_match(ReportReceivedDate, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                     THEN TRY_CAST(try_strptime(ReportReceivedDate, '%d/%m/%Y') AS DATE) END AS d
+      FROM recalls)
+WHERE Component IS NOT NULL AND d IS NOT NULL
+GROUP BY ALL
+"""

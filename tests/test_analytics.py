@@ -22,6 +22,7 @@ CASES = [
     (J.model_year_check, J.MODEL_YEAR_CHECK_SQL),
     (J.rating_changes, J.RATING_CHANGES_SQL),
     (J.recalled_vehicle_complaints, J.RECALLED_VEHICLE_COMPLAINTS_SQL),
+    (J.recall_component_trends, J.RECALL_COMPONENT_TRENDS_SQL),
 ]
 
 
