@@ -57,3 +57,14 @@ def test_rate_edge_rows(spark):
     members = metrics.sales_members(spark.createDataFrame(
         [Row(Automaker=" A,,A,", Umbrella="U", Year=2020, Sold_Autos=1, Status="s", World_Rank=1)]))
     assert [(r.pos, r.member) for r in members.orderBy("pos").collect()] == [(1, " A"), (2, ""), (3, "A")]
+
+
+def test_complaint_rate_replaces_the_car_sales_table(spark, small):
+    from autowatch.session import work_dir
+    out = rates.complaint_rate(spark, small)
+    files = out.inputFiles()
+    assert files and all("car_sales.parquet" in f for f in files)
+    assert all(work_dir(spark) in f for f in files)
+    assert out.count() == metrics.complaint_rate(
+        spark.read.parquet(f"{small}/complaints.parquet"),
+        spark.read.parquet(f"{small}/parent_sales.parquet")).count()
