@@ -56,8 +56,11 @@ def _merge(store: Store, table: str, stored: DataFrame, parsed: DataFrame, keys:
 
 def refresh_complaints_run(store: Store, run_id: str, complaints: DataFrame,
                            responses: DataFrame, fetch_tracker: DataFrame,
-                           stop_after_facts: bool = False) -> DataFrame:
-    """Merge complaint responses into the complaint store; stamp the tracker."""
+                           stop_after_facts: bool = False, stamp_failures: bool = False) -> DataFrame:
+    """Merge complaint responses into the complaint store; stamp the tracker.
+
+    Failed fetches leave their keys due unless ``stamp_failures`` is set.
+    """
     cols = COMPLAINT_COLUMNS + ["fetched_at"]
     stored = store.read("complaints", COMPLAINT_SCHEMA, fallback=complaints).select(*cols)
     parsed = complaint_records(responses).select(*cols)
@@ -67,13 +70,14 @@ def refresh_complaints_run(store: Store, run_id: str, complaints: DataFrame,
         raise Interrupted("stopped after writing complaints")
     name = "complaints_download_tracker"
     stamped = tracking.record_fetch(_tracker(store, fetch_tracker, name),
-                                    counting_fetches(responses, "complaints"), VEHICLE_KEY)
+                                    counting_fetches(responses, "complaints", stamp_failures),
+                                    VEHICLE_KEY)
     store.commit(f"trackers/{name}", stamped, run_id)
     return store.read("complaints", COMPLAINT_SCHEMA)
 
 
 def refresh_recalls_run(store: Store, run_id: str, recalls: DataFrame, responses: DataFrame,
-                        fetch_tracker: DataFrame) -> DataFrame:
+                        fetch_tracker: DataFrame, stamp_failures: bool = False) -> DataFrame:
     """Merge recall responses into the recall store; stamp the tracker.
 
     Only the 14 recall columns (plus the fetch time) are stored; the raw
@@ -86,7 +90,8 @@ def refresh_recalls_run(store: Store, run_id: str, recalls: DataFrame, responses
     store.commit("recalls", merged, run_id)
     name = "recalls_download_tracker"
     stamped = tracking.record_fetch(_tracker(store, fetch_tracker, name),
-                                    counting_fetches(responses, "recalls"), VEHICLE_KEY)
+                                    counting_fetches(responses, "recalls", stamp_failures),
+                                    VEHICLE_KEY)
     store.commit(f"trackers/{name}", stamped, run_id)
     return store.read("recalls", RECALL_SCHEMA)
 

@@ -70,3 +70,16 @@ def test_two_runs_equal_one_run(spark, small, tmp_path):
     one = Store(spark, str(tmp_path / "one"))
     want = refresh.refresh_complaints_run(one, "r1", t["complaints"], t["api_responses"], t["fetch_tracker"])
     assert normalize(map(tuple, got.collect())) == normalize(map(tuple, want.collect()))
+
+
+def test_stamping_failures_on_request(spark, tmp_path):
+    ft = _tracker(spark)
+    store = Store(spark, str(tmp_path / "store"))
+    reqs = daily.due_requests(ft, "complaints", AS_OF, "r1")
+    fetched = daily.land(store, "r1", "complaints",
+                         api.fetch_by_key(reqs, ScriptedApi(), requests_per_second=0, retry_pause=0))
+    empty = spark.createDataFrame([], COMPLAINT_SCHEMA)
+    refresh.refresh_complaints_run(store, "r1", empty, fetched, ft, stamp_failures=True)
+    t = {r.model: (r.last_updated is not None, r.item_count)
+         for r in store.read("trackers/complaints_download_tracker", TRACKER_SCHEMA).collect()}
+    assert t == {"GOOD": (True, 2), "DOWN": (True, 0), "SLOW": (True, 0)}
