@@ -95,3 +95,16 @@ def test_clocks_ignore_the_session_zone(spark, medium):
         assert sorted(map(tuple, trackers.tracker_state_summary(spark, medium).collect())) == summary
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_state_summary_boundaries(spark, tmp_path):
+    rows = [(None, 0), (dt.datetime(1970, 1, 1), 0), (dt.datetime(1999, 12, 31, 23, 59, 59), 1),
+            (dt.datetime(2000, 1, 1), 1), (dt.datetime(2026, 12, 16, 23, 59, 59), 2),
+            (dt.datetime(2026, 12, 17), None), (dt.datetime(2026, 12, 31, 11), 0)]
+    df = spark.createDataFrame(
+        [("complaints_download_tracker", "2026", "A", str(i), None, None, t, c, None, None)
+         for i, (t, c) in enumerate(rows)], TRACKER_SCHEMA)
+    root = str(tmp_path)
+    df.write.parquet(f"{root}/fetch_tracker.parquet")
+    got = trackers.tracker_state_summary(spark, root).collect()
+    assert [tuple(r) for r in got] == [("complaints_download_tracker", 7, 3, 2, 2, 3)]
