@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autowatch.llm import near_duplicates, packing, substrings, toxicity
+from autowatch.llm import bpe, fingerprints, language_model, near_duplicates, packing, substrings, toxicity, vectors, warc, web_text
 from autowatch.llm.tokens import tokenizer_file
+from autowatch.session import new_run_dir, work_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,3 +51,64 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their two-word shingles."""
     return near_duplicates.group_near_duplicates(_table(spark, root, "documents"), shingle=2, similarity=0.8)
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of each document by a lower-case vocabulary with word ends, and what they decode to."""
+    path = tokenizer_file("word_bpe_49k.json")
+    encoded = bpe.encode_texts(_table(spark, root, "documents"), path)
+    return bpe.decode_ids(encoded, path).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page."""
+    return web_text.main_text(_table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write the web pages to WARC files, and tell from these what became of each page."""
+    folder = new_run_dir(spark, "warc") + "/captures"
+    warc.write_captures(_table(spark, root, "pages"), folder)
+    response, fields = F.col("response"), F.col("metadata.content")
+    stored = response["type"] == "response"
+    return warc.read_captures(spark, folder).select(
+        warc.field(fields, "key").cast("long").alias("page_id"),
+        F.when(stored, F.octet_length(response["content"])).otherwise(warc.field(response["head"], "Content-Length"))
+         .cast("long").alias("payload_bytes"),
+        F.when(stored, warc.base32_sha1(response["content"])).otherwise(response["digest"]).alias("payload_digest"),
+        response["type"].alias("record_type"),
+        warc.field(fields, "revisits-key").cast("long").alias("refers_to"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors linked with others of their label at a cosine of 0.93 or more."""
+    return vectors.link_vectors(_table(spark, root, "embeddings"), least=0.93)
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and how alike they and the next document's are.
+
+    The edited copy has its last quarter replaced by the beginning of the next document.
+    """
+    work_dir(spark)
+    size = F.char_length("text")
+    edited = F.concat(F.expr("substring(text, 1, char_length(text) - floor(char_length(text) / 4))"),
+                      F.expr("substring(next_head, 1, cast(floor(char_length(text) / 4) as int))"))
+    signed = (fingerprints.with_next(_table(spark, root, "documents")).withColumn("edited", edited)
+              .select("id", "next_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                      fingerprints.signature(F.col("text")).alias("own"),
+                      fingerprints.signature(F.col("edited")).alias("other"))).checkpoint()
+    following = signed.groupBy(F.col("id").alias("next_id")).agg(F.min("own").alias("following"))
+    return signed.join(following, "next_id", "left").select(
+        F.col("id").alias("doc_id"), "n_chars", "edited_sha256", fingerprints.as_text(F.col("own")).alias("fingerprint"),
+        fingerprints.as_text(F.col("other")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("other")).alias("near_edited"),
+        fingerprints.likeness(F.col("own"), F.coalesce("following", F.array().cast("array<int>"))).alias("near_next"))
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of each document; ids with remainder 2 of 7 are held out from learning."""
+    scored = language_model.score(_table(spark, root, "documents"), _remainder("doc_id", 7) != 2)
+    return scored.select("doc_id", (_remainder("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
