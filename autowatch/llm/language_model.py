@@ -49,10 +49,9 @@ class EliasFano:
         top = int(values[-1]) if size else 0
         low_bits = min(56, max(0, (top // max(1, size)).bit_length() - 1 if top < 1 << 63 else 64 - size.bit_length()))
         low_bits = max(low_bits, top.bit_length() - size.bit_length() - 2, 0)
-        lows = np.zeros(size * low_bits // 8 + 9, np.uint8)
-        for bit in range(low_bits):
-            at = np.flatnonzero((values >> np.uint64(bit)) & np.uint64(1)) * low_bits + bit
-            np.bitwise_or.at(lows, at >> 3, (1 << (at & 7)).astype(np.uint8))
+        lows = [np.packbits(np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")[:, :low_bits].ravel(),
+                            bitorder="little") for part in np.split(values, range(1 << 17, size, 1 << 17))]
+        lows = np.concatenate([*lows, np.zeros(9, np.uint8)])
         high = (values >> np.uint64(low_bits)).astype(np.int64) + np.arange(size)
         bits = np.zeros(int(high[-1]) + 1 if size else 0, np.uint8)
         bits[high] = 1
@@ -72,21 +71,24 @@ class EliasFano:
     def successor(self, wanted: np.ndarray, start: np.ndarray | int = 0, end: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Where the first value that is not less than each wanted one stands in ``start:end``, and whether it is equal.
 
-        The high part leaves a handful of candidates; their low bits decide.
+        The high part leaves a short range; a binary search over its low bits decides.
         """
         end = self.size if end is None else end
         high = (wanted >> np.uint64(self.low_bits)).astype(np.int64)
-        at = np.maximum(np.searchsorted(self.high, high), start)
-        limit = np.minimum(np.searchsorted(self.high, high, "right"), end)
-        found = np.zeros(len(at), bool)
-        open_ = np.flatnonzero(at < limit)
-        while len(open_):
-            value = self.get(at[open_])
-            found[open_[value == wanted[open_]]] = True
-            open_ = open_[value < wanted[open_]]
-            at[open_] += 1
-            open_ = open_[at[open_] < limit[open_]]
-        return at, found
+        low = np.maximum(np.searchsorted(self.high, high), start)
+        limit = np.maximum(np.minimum(np.searchsorted(self.high, high, "right"), end), low)
+        top = limit.copy()
+        going = np.flatnonzero(low < top)
+        while len(going):
+            middle = (low[going] + top[going]) >> 1
+            less = self.get(middle) < wanted[going]
+            low[going[less]] = middle[less] + 1
+            top[going[~less]] = middle[~less]
+            going = going[low[going] < top[going]]
+        found = np.zeros(len(low), bool)
+        inside = np.flatnonzero(low < limit)
+        found[inside] = self.get(low[inside]) == wanted[inside]
+        return low, found
 
 
 class SuccessorTrie:
