@@ -10,6 +10,7 @@ are shown.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from autowatch.plans import (analytics, daily, exports, investigations, learn, rates, refresh,
@@ -47,6 +48,9 @@ def main(argv=None) -> None:
     p.add_argument("--out", help="write the result here as Parquet")
     p.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     p.add_argument("--master", help="Spark master URL (default: from the environment)")
+    p.add_argument("--store", help="folder of a lasting store (jobs that keep one)")
+    p.add_argument("--as-of", type=lambda v: dt.datetime.fromisoformat(v).replace(tzinfo=None),
+                   help="run time in UTC, such as 2026-12-31T12:00 (jobs that depend on it)")
     a = p.parse_args(argv)
     table = jobs()
     if a.job == "list":
@@ -54,9 +58,12 @@ def main(argv=None) -> None:
         return
     if a.job not in table or not a.root:
         p.error(f"unknown job {a.job!r} or missing ROOT; try 'list'")
+    given = {k: v for k, v in (("store", a.store), ("as_of", a.as_of)) if v is not None}
+    if unknown := given.keys() - inspect.signature(table[a.job]).parameters.keys():
+        p.error(f"{a.job} takes no {', '.join(sorted(unknown))}")
     from autowatch.session import get_spark
     spark = get_spark(f"autowatch-{a.job}", master=a.master)
-    df = table[a.job](spark, a.root)
+    df = table[a.job](spark, a.root, **given)
     if a.out:
         df.write.mode("errorifexists").parquet(a.out)
     else:

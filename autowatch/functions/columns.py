@@ -44,20 +44,20 @@ def percent_encode(col) -> Column:
 def year_int(col) -> Column:
     """Model-year text as an integer; null unless it is all ASCII digits."""
     c = _col(col)
-    return F.when(c.rlike("^[0-9]{1,9}$"), c.cast(T.IntegerType()))
+    return F.when(c.rlike(r"^[0-9]{1,9}\z"), c.cast(T.IntegerType()))
 
 
 def parse_us_date(col) -> Column:
     """``MM/DD/YYYY`` text as a date; null when missing or not a real date."""
     c = _col(col)
-    return F.when(c.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
+    return F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"),
                   F.try_to_date(c, "MM/dd/yyyy"))
 
 
 def parse_compact_date(col) -> Column:
     """``YYYYMMDD`` text as a date; null when missing or not a real date."""
     c = _col(col)
-    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def hash_rank(seed: str, *cols) -> Column:
@@ -145,4 +145,4 @@ def utc_date(col) -> Column:
 def parse_day_first_date(col) -> Column:
     """``DD/MM/YYYY`` text (recall report dates) as a date; null when not a real date."""
     c = _col(col)
-    return F.when(c.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(c, "dd/MM/yyyy"))
+    return F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(c, "dd/MM/yyyy"))

@@ -185,7 +185,7 @@ def recall_campaign_summary(recalls: DataFrame) -> DataFrame:
 def year_class(col) -> F.Column:
     c = F.col(col) if isinstance(col, str) else col
     return (F.when(c.isNull(), "null").when(c == "9999", "unknown")
-             .when(c.rlike("^[0-9]{4}$"), "valid").otherwise("invalid"))
+             .when(c.rlike(r"^[0-9]{4}\z"), "valid").otherwise("invalid"))
 
 
 def model_year_check(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:

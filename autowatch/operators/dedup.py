@@ -14,6 +14,8 @@ fit in one task: each map task ships at most one row per key.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,13 +88,28 @@ def complaint_survivor_order() -> list[SortSpec]:
     return [desc("fetched_at"), asc("modelYear"), asc("make"), asc("model")]
 
 
-def dedup_complaints(complaints: DataFrame) -> DataFrame:
+def _up_to(columns: list[str], always: set[str], needed: Iterable[str] | None) -> list[str]:
+    """``always`` and the other columns up to the last needed one; all without ``needed``.
+
+    Ties go by column order, so columns after the last needed one cannot
+    change the others' values, and need not be read.
+    """
+    if needed is None:
+        return columns
+    rest = [c for c in columns if c not in always]
+    last = max((rest.index(c) for c in needed if c not in always), default=-1)
+    return [c for c in columns if c in always or c in rest[:last + 1]]
+
+
+def dedup_complaints(complaints: DataFrame, needed: Iterable[str] | None = None) -> DataFrame:
     """One row per odiNumber, the latest fetch winning.
 
+    With ``needed``, only the columns that decide these columns' values stay.
+
     The vehicle columns come from the request, so a complaint fetched under
     two vehicles keeps only its survivor's vehicle.
     """
-    cols = COMPLAINT_COLUMNS + ["fetched_at"]
+    cols = _up_to(COMPLAINT_COLUMNS + ["fetched_at"], {"odiNumber", "fetched_at", "modelYear", "make", "model"}, needed)
     return keep_first(complaints.select(*cols), ["odiNumber"], complaint_survivor_order())
 
 

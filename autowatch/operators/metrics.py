@@ -37,7 +37,7 @@ def apply_aliases(col, mapping: dict[str, str] = MAKE_ALIASES):
 
 def complaint_counts(complaints: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Distinct complaints per (make, modelYear), keys compared exactly."""
-    survivors = complaints if deduplicated else dedup_complaints(complaints)
+    survivors = complaints if deduplicated else dedup_complaints(complaints, needed=())
     return survivors.groupBy("make", "modelYear").agg(F.count(F.lit(1)).alias("n"))
 
 

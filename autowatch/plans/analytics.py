@@ -13,7 +13,8 @@ from autowatch.sources.tables import read_table
 
 
 def _survivors(spark, root):
-    return dedup.dedup_complaints(read_table(spark, root, "complaints"))
+    # No report here reads summaries or products, the widest columns.
+    return dedup.dedup_complaints(read_table(spark, root, "complaints"), needed=["components"])
 
 
 def vehicle_safety_profile(spark: SparkSession, root: str) -> DataFrame:

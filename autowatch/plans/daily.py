@@ -115,8 +115,9 @@ def discover_catalog_run(store: Store, run_id: str, as_of: dt.datetime, catalog:
                          landed: DataFrame, fetch_tracker: DataFrame) -> DataFrame:
     """Fetch due model and variant lists, merge them, register new keys."""
     got = []
+    trackers = refresh.current_trackers(store, fetch_tracker, ENDPOINT_TRACKER.values())
     for endpoint in ("complaint_models", "recall_models", "rating_variants"):
-        reqs = due_requests(fetch_tracker, endpoint, as_of, run_id)
+        reqs = due_requests(trackers, endpoint, as_of, run_id)
         got.append(land(store, run_id, endpoint, replay_fetch(reqs, landed)))
     fresh = got[0].unionByName(got[1]).unionByName(got[2])
     cat = refresh.refresh_catalog_run(store, run_id, catalog, fresh, fetch_tracker)
@@ -126,7 +127,7 @@ def discover_catalog_run(store: Store, run_id: str, as_of: dt.datetime, catalog:
         name = ENDPOINT_TRACKER[endpoint]
         t = refresh._tracker(store, fetch_tracker, name)
         store.commit(f"trackers/{name}",
-                     tracking.record_fetch(t, counting_fetches(fresh, endpoint), keys), run_id)
+                     tracking.record_fetch(t, counting_fetches(fresh, endpoint), keys), run_id, "stamped")
     return cat
 
 
@@ -145,13 +146,15 @@ def _count(df: DataFrame, step: str) -> DataFrame:
 def daily_refresh_run(spark: SparkSession, root: str, store: Store, out_dir: str,
                       as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """All stages in order; returns the rows written by each stage."""
-    run = refresh.run_id_for(as_of)
+    run = store.start(refresh.run_id_for(as_of))
     t = {n: read_table(spark, root, n) for n in (
         "complaints", "recalls", "ratings", "api_responses", "vehicle_catalog", "fetch_tracker",
         "parent_sales", "investigation_lines", "dictionary_docs")}
     landed = t["api_responses"]
     cat = discover_catalog_run(store, run, as_of, t["vehicle_catalog"], landed, t["fetch_tracker"])
-    fetched = {e: land(store, run, e, replay_fetch(due_requests(t["fetch_tracker"], e, as_of, run),
+    # Keys registered just now are due, and keys stamped by earlier runs are not.
+    trackers = refresh.current_trackers(store, t["fetch_tracker"], ENDPOINT_TRACKER.values())
+    fetched = {e: land(store, run, e, replay_fetch(due_requests(trackers, e, as_of, run),
                                                    landed))
                for e in ("complaints", "ratings", "recalls")}
     complaints = refresh.refresh_complaints_run(store, run, t["complaints"], fetched["complaints"],
@@ -172,6 +175,7 @@ def daily_refresh_run(spark: SparkSession, root: str, store: Store, out_dir: str
     }
     for name, df in outputs.items():
         export_csv(df, f"{out_dir}/{name}")
+    store.finish(run)
     counts = [_count(store.read("complaints", COMPLAINT_SCHEMA), "complaints"),
               _count(store.read("car_sales"), "car_sales"),
               _count(store.read("ratings", RATING_SCHEMA), "ratings"),
@@ -186,6 +190,12 @@ def daily_refresh_run(spark: SparkSession, root: str, store: Store, out_dir: str
     return out
 
 
-def daily_refresh(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def daily_refresh(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                  store: str | None = None) -> DataFrame:
+    """Run all stages on the store in folder ``store``, where the next run goes on.
+
+    Without one, a new store starts from the tables in ``root``.  The exports go
+    to a new folder of the session's work folder.
+    """
     base = new_run_dir(spark, "daily")
-    return daily_refresh_run(spark, root, Store(spark, f"{base}/store"), f"{base}/exports", as_of)
+    return daily_refresh_run(spark, root, Store(spark, store or f"{base}/store"), f"{base}/exports", as_of)

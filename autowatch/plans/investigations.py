@@ -30,8 +30,12 @@ def _no_cr(col):
 
 
 def field_count(line_col) -> F.Column:
-    """Tab-separated fields of a line; tabs inside double quotes don't split."""
-    unquoted = F.regexp_replace(_no_cr(line_col), r'"(?:[^"]|"")*"', "")
+    """Tab-separated fields of a line; tabs inside a quoted field don't split.
+
+    A field is quoted only if it begins with the quote, so inch marks inside
+    a field mean nothing.  The pattern never backtracks, whatever the length.
+    """
+    unquoted = F.regexp_replace(_no_cr(line_col), r'(^|\t)"[^"]*+(?:""[^"]*+)*+"', "$1")
     return F.size(F.split(unquoted, "\t", -1)).cast("int")
 
 

@@ -11,6 +11,8 @@ the merge is idempotent nothing is doubled.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +43,14 @@ def _tracker(store: Store, root_tracker: DataFrame, name: str) -> DataFrame:
                       fallback=root_tracker.filter(F.col("tracker") == name))
 
 
+def current_trackers(store: Store, fetch_tracker: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The named trackers' rows as the store has them now, from ``fetch_tracker`` where it has none."""
+    return reduce(DataFrame.unionByName,
+                  (_tracker(store, fetch_tracker, n).select(*TRACKER_SCHEMA.fieldNames()) for n in names))
+
+
 def _merge(store: Store, table: str, stored: DataFrame, parsed: DataFrame, keys: list[str],
-           reduce) -> DataFrame:
+           survivor) -> DataFrame:
     """Stored rows plus parsed records, reduced to one survivor per key.
 
     A store snapshot written by an earlier run is already unique per key,
@@ -50,8 +58,8 @@ def _merge(store: Store, table: str, stored: DataFrame, parsed: DataFrame, keys:
     from the raw append log and reduces it all.
     """
     if store.latest(table) is not None:
-        return dedup.merge_into_unique(stored, parsed, keys, reduce)
-    return reduce(stored.unionByName(parsed))
+        return dedup.merge_into_unique(stored, parsed, keys, survivor)
+    return survivor(stored.unionByName(parsed))
 
 
 def refresh_complaints_run(store: Store, run_id: str, complaints: DataFrame,
@@ -72,7 +80,7 @@ def refresh_complaints_run(store: Store, run_id: str, complaints: DataFrame,
     stamped = tracking.record_fetch(_tracker(store, fetch_tracker, name),
                                     counting_fetches(responses, "complaints", stamp_failures),
                                     VEHICLE_KEY)
-    store.commit(f"trackers/{name}", stamped, run_id)
+    store.commit(f"trackers/{name}", stamped, run_id, "stamped")
     return store.read("complaints", COMPLAINT_SCHEMA)
 
 
@@ -92,7 +100,7 @@ def refresh_recalls_run(store: Store, run_id: str, recalls: DataFrame, responses
     stamped = tracking.record_fetch(_tracker(store, fetch_tracker, name),
                                     counting_fetches(responses, "recalls", stamp_failures),
                                     VEHICLE_KEY)
-    store.commit(f"trackers/{name}", stamped, run_id)
+    store.commit(f"trackers/{name}", stamped, run_id, "stamped")
     return store.read("recalls", RECALL_SCHEMA)
 
 
@@ -108,7 +116,7 @@ def refresh_ratings_run(store: Store, run_id: str, as_of: dt.datetime, ratings:
     store.commit("ratings", merged, run_id)
     name = "ratings_download_tracker"
     stamped = tracking.record_rating(_tracker(store, fetch_tracker, name), rating_fetches(responses))
-    store.commit(f"trackers/{name}", stamped, run_id)
+    store.commit(f"trackers/{name}", stamped, run_id, "stamped")
     return store.read("ratings", RATING_SCHEMA)
 
 
@@ -144,7 +152,7 @@ def refresh_catalog_run(store: Store, run_id: str, catalog: DataFrame, responses
                 if c not in keys and c not in full:
                     full[c] = F.lit(None).cast(TRACKER_SCHEMA[c].dataType)
             registered = tracking.register_keys(t, src, keys, full)
-        store.commit(f"trackers/{name}", registered, run_id)
+        store.commit(f"trackers/{name}", registered, run_id, "registered")
     return cat
 
 

@@ -33,6 +33,17 @@ def unique_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+def envelope(field: str, body="body"):
+    """The body's envelope with its ``field`` list as JSON texts; null if the body is not one JSON value.
+
+    Parsed inside brackets, a body that is cut off or followed by other text
+    gives no array of one element.
+    """
+    one = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")),
+                      T.ArrayType(T.StructType([T.StructField(field, T.ArrayType(T.StringType()))])))
+    return F.when(F.size(one) == 1, one)
+
+
 def classify(responses: DataFrame) -> DataFrame:
     """Add ``outcome``, ``records`` and ``retried`` to each response row.
 
@@ -41,13 +52,9 @@ def classify(responses: DataFrame) -> DataFrame:
     'no_field' (the envelope lacks its list field) and 'ok'.  records is the
     list length for 'ok', else 0.
     """
-    # One parse per body: VARIANT paths are case-sensitive, so 'results'
-    # and 'Results' stay apart, and an invalid body parses to null.
-    v = F.try_parse_json("body")
-    pv = F.col("_v")
-    lst = F.when(result_field() == "Results",
-                 F.try_variant_get(pv, "$.Results", "array<variant>")
-                 ).otherwise(F.try_variant_get(pv, "$.results", "array<variant>"))
+    v = F.when(result_field() == "Results", F.transform(envelope("Results"), lambda e: e["Results"])
+               ).otherwise(F.transform(envelope("results"), lambda e: e["results"]))
+    lst = F.get(F.col("_v"), F.lit(0))
     status = F.col("status")
     outcome = (F.when(status.isNull(), "no_response")
                 .when(status >= 500, "server_error")
@@ -74,8 +81,9 @@ def parse_records(responses: DataFrame, endpoint: str, field: str,
     Responses whose body is not JSON or lacks the list give no rows.
     """
     keep = keep or []
-    env = F.from_json("body", T.StructType([T.StructField(field, T.ArrayType(element))]))
+    record = F.from_json("_text", element).alias("_rec")
     return (unique_responses(responses.filter((F.col("endpoint") == endpoint) & (F.col("status") == 200)))
-            .select("response_id", *keep, env.getField(field).alias("_list"))
-            .select("response_id", *keep, F.posexplode("_list").alias("_pos", "_rec"))
-            .select("response_id", (F.col("_pos") + 1).cast("int").alias("pos"), *keep, "_rec.*"))
+            .select("response_id", *keep, F.get(envelope(field), F.lit(0)).getField(field).alias("_list"))
+            .select("response_id", *keep, F.posexplode("_list").alias("_pos", "_text"))
+            .select("response_id", (F.col("_pos") + 1).cast("int").alias("pos"), *keep, record)
+            .select("response_id", "pos", *keep, "_rec.*"))

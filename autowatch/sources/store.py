@@ -1,12 +1,16 @@
 """A versioned table store on a shared file system.
 
 Parquet has no in-place update, so every change to a store table is a new
-snapshot folder ``<base>/<table>/run=<run_id>``.  A snapshot counts only once
+snapshot folder ``<base>/<table>/v=<number>.<run>.<stage>``.  Snapshots are
+numbered in the order in which they are committed, whatever time their run
+stands for, so a backfill becomes current as well.  A snapshot counts only once
 Spark committed it (``_SUCCESS`` written), so a run stopped half-way leaves
-the previous snapshot as the current one.  Facts are written before the
-trackers that describe them; a rerun with the same run id finds the facts
-committed, skips rewriting them and goes on with the trackers, so nothing is
-lost or doubled.
+the previous snapshot as the current one.
+
+One run may change a table in several stages, such as registering keys in a
+tracker and then stamping them.  A run that was stopped keeps its name when it
+is started again: it finds the stages that it committed and goes on after them,
+so nothing is lost or doubled.  Once finished, its name is not used again.
 """
 
 from __future__ import annotations
@@ -21,17 +25,27 @@ class Store:
         self.spark = spark
         self.base = base.rstrip("/")
 
-    def path(self, table: str, run_id: str) -> str:
-        return f"{self.base}/{table}/run={run_id}"
+    def start(self, as_of: str) -> str:
+        """A name for a run at ``as_of``: that of a stopped run, if there is one, else a new one."""
+        done = [r for r in self._folders("runs") if r.startswith(f"{as_of}-")]
+        return f"{as_of}-{len(done)}"
+
+    def finish(self, run_id: str) -> None:
+        """Mark a run as complete: the next run at the same time is a new one."""
+        self.spark.range(1).write.mode("ignore").parquet(f"{self.base}/runs/{run_id}")
+
+    def _folders(self, table: str) -> list[str]:
+        return [d for d in list_dirs(self.spark, f"{self.base}/{table}")
+                if is_committed(self.spark, f"{self.base}/{table}/{d}")]
 
     def versions(self, table: str) -> list[str]:
-        runs = [d[len("run="):] for d in list_dirs(self.spark, f"{self.base}/{table}")
-                if d.startswith("run=")]
-        return sorted(r for r in runs if is_committed(self.spark, self.path(table, r)))
+        """Committed snapshots, oldest first."""
+        found = [d for d in self._folders(table) if d.startswith("v=")]
+        return sorted(found, key=lambda d: int(d[2:].partition(".")[0]))
 
     def latest(self, table: str) -> str | None:
         v = self.versions(table)
-        return self.path(table, v[-1]) if v else None
+        return f"{self.base}/{table}/{v[-1]}" if v else None
 
     def read(self, table: str, schema=None, fallback: DataFrame | None = None) -> DataFrame:
         """The current snapshot, or ``fallback`` when the table has none yet."""
@@ -45,15 +59,18 @@ class Store:
             r = r.schema(schema)
         return r.parquet(p)
 
-    def commit(self, table: str, df: DataFrame, run_id: str) -> str:
-        """Write ``df`` as the table's snapshot for ``run_id`` (once).
+    def commit(self, table: str, df: DataFrame, run_id: str, stage: str = "merged") -> str:
+        """Write ``df`` as the table's next snapshot, once per run and stage.
 
-        Returns the snapshot path.  If this run already committed the table
+        Returns the snapshot path.  If this run already committed this stage
         (a resumed run), the existing snapshot is kept.
         """
-        p = self.path(table, run_id)
-        if not is_committed(self.spark, p):
-            # Only this run's own folder is (re)written: a left-over partial
-            # attempt of the same run, never the snapshot being read.
-            df.write.mode("overwrite").parquet(p)
+        mark = f".{run_id}.{stage}"
+        for d in self.versions(table):
+            if d.endswith(mark):
+                return f"{self.base}/{table}/{d}"
+        # Numbers of attempts that were stopped are not used again.
+        taken = [int(d[2:].partition(".")[0]) for d in list_dirs(self.spark, f"{self.base}/{table}") if d.startswith("v=")]
+        p = f"{self.base}/{table}/v={max(taken, default=0) + 1}{mark}"
+        df.write.mode("errorifexists").parquet(p)
         return p
