@@ -185,7 +185,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "token_ids", text:
         for batch in batches:
             for i in range(0, batch.num_rows, 1000):
                 part = batch.slice(i, 1000)
-                texts = [x.as_buffer() and bpe.decode(np.frombuffer(x.as_buffer(), "<u4")) for x in part.column(ids)]
+                texts = [bpe.decode(np.frombuffer(x.as_buffer(), "<u4")) if x.is_valid else None for x in part.column(ids)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, text])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
