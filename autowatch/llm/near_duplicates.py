@@ -11,13 +11,16 @@ on the full sets, and linked documents form groups.
 
 Documents with equal sets count as one throughout, so thousands of copies cost
 no more than one text.  A leaf sends on only its strongest links, as a spanning
-forest, never all its pairs.
+forest, never all its pairs.  Where a link of a forest is not confirmed, weaker
+ones may have been left out because of it: the groups at its ends are compared
+again, now by each document's strongest links into other groups, and by more of
+them until none is left out.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -41,6 +44,8 @@ _MARGIN = 0.1
 _LEAF, _SMALL = 4096, 256
 _PIVOTS = 64
 _BUCKET_ROWS = 20_000
+#: Links into other groups that a document sends when it is first compared again, and their growth from then on.
+_LINKS, _MORE = 64, 16
 
 
 def _distinct(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,8 +105,20 @@ def strongest_links(alike: np.ndarray, least: int) -> list[tuple[int, int]]:
     return links
 
 
-def _compare(sketches: np.ndarray, rows: np.ndarray, least: int, node: int, level: int = 0) -> Iterator[tuple[int, int]]:
-    """Links among ``rows``: branch a large and varied node by selected tokens, compare any other exhaustively."""
+def links_between(alike: np.ndarray, group: np.ndarray, least: int, most: int) -> list[tuple[int, int, bool]]:
+    """Each row's ``most`` strongest links of at least ``least`` into other groups, marked if it has more."""
+    links = []
+    for a, row in enumerate(np.where(group[:, None] == group[None], 0, alike)):
+        others = np.flatnonzero(row >= least)
+        more = len(others) > most
+        if more:
+            others = others[np.argsort(-row[others].astype(int), kind="stable")[:most]]
+        links += [(a, int(b), more) for b in others]
+    return links
+
+
+def _compare(sketches: np.ndarray, rows: np.ndarray, choose: Callable, node: int, level: int = 0) -> Iterator[tuple]:
+    """Links that ``choose`` takes among ``rows``: branch a large and varied node by selected tokens, else compare all."""
     own = sketches[rows]
     if len(rows) > _SMALL and level < 8:
         tokens = [(node >> 8 * i) % TOKENS for i in range(3)]
@@ -111,14 +128,20 @@ def _compare(sketches: np.ndarray, rows: np.ndarray, least: int, node: int, leve
                 order = np.argsort(own[:, t], kind="stable")
                 for part in np.split(rows[order], np.flatnonzero(np.diff(own[order, t])) + 1):
                     if len(part) > 1:
-                        yield from _compare(sketches, part, least, int(mix(np.array([node + t], np.uint64))[0]), level + 1)
+                        yield from _compare(sketches, part, choose, int(mix(np.array([node + t], np.uint64))[0]), level + 1)
             return
-    for a, b in strongest_links(_agreements(own), least):
-        yield int(rows[a]), int(rows[b])
+    for a, b, *more in choose(_agreements(own), rows):
+        yield int(rows[a]), int(rows[b]), any(more)
+
 
+def _candidates(classes: DataFrame, kind: str, similarity: float, most: int = 0) -> DataFrame:
+    """``a, b, more``: pairs of classes whose sketches agree in about ``similarity`` of their tokens.
 
-def _candidates(classes: DataFrame, kind: str, similarity: float) -> DataFrame:
-    """``a, b``: pairs of classes whose sketches agree in about ``similarity`` of their tokens."""
+    By default they are the leaves' spanning forests.  With ``most``, they are
+    each class's strongest links into other groups (column ``group_id``), and
+    ``more`` marks those of a class that has further ones.
+    """
+    carried = ["id", "group_id"] if most else ["id"]
     count = classes.count()
     depth = max(1, round(math.log(max(2, count)) / math.log(64)))
     meet = (1 - (1 - similarity) * (1 - _SECOND * similarity)) ** depth
@@ -135,10 +158,11 @@ def _candidates(classes: DataFrame, kind: str, similarity: float) -> DataFrame:
             for i in range(0, len(rows), 50_000):
                 at = pa.array(rows[i:i + 50_000])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(leaves[i:i + 50_000].view(np.int64)), batch.column("id").take(at), short.take(at)],
-                    ["leaf", "id", "sketch"])
+                    [pa.array(leaves[i:i + 50_000].view(np.int64)), short.take(at), *(batch.column(c).take(at) for c in carried)],
+                    ["leaf", "sketch", *carried])
 
-    members = classes.select("id", "sketch").mapInArrow(branch, f"leaf long, id {kind}, sketch binary")
+    members = classes.select("sketch", *carried).mapInArrow(
+        branch, ", ".join(["leaf long, sketch binary", *(f"{c} {kind}" for c in carried)]))
     large = members.groupBy("leaf").agg(F.count("*").alias("n")).filter(F.col("n") > _LEAF)
     # A leaf too large for one task is dealt into parts, each with the same few pivots.
     parts = F.ceil(F.col("n") / _LEAF).cast("int")
@@ -149,7 +173,7 @@ def _candidates(classes: DataFrame, kind: str, similarity: float) -> DataFrame:
     buckets = max(1, round(count * trees * (1 + _SECOND) ** depth / _BUCKET_ROWS))
     dealt = (members.join(large, "leaf", "left").withColumn("part", F.explode(part))
                     .select(F.pmod(F.xxhash64("leaf", "part"), F.lit(buckets)).alias("bucket"),
-                            F.xxhash64("leaf", "part").alias("node"), "id", "sketch"))
+                            F.xxhash64("leaf", "part").alias("node"), "sketch", *carried))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("node", "ascending"), ("id", "ascending")]).combine_chunks()
@@ -157,17 +181,23 @@ def _candidates(classes: DataFrame, kind: str, similarity: float) -> DataFrame:
         sketches = np.stack([np.frombuffer(x.as_buffer(), np.uint8) for x in table.column("sketch")])
         edges = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1], [True]]))
         sizes = np.diff(edges)
+        group = table.column(carried[-1]).dictionary_encode().combine_chunks().indices.to_numpy()
+
+        def choose(alike: np.ndarray, rows: np.ndarray) -> list[tuple]:
+            return links_between(alike, group[rows], least, most) if most else strongest_links(alike, least)
+
         twos = edges[:-1][sizes == 2]
-        twos = twos[(sketches[twos] == sketches[twos + 1]).sum(1) >= least]
-        links = [np.stack([twos, twos + 1], 1)]
+        twos = twos[((sketches[twos] == sketches[twos + 1]).sum(1) >= least) & (group[twos] != group[twos + 1])]
+        links = [np.stack([twos, twos + 1, np.zeros_like(twos)], 1)]
         for a, n in zip(edges[:-1][sizes > 2].tolist(), sizes[sizes > 2].tolist()):
-            if found := list(_compare(sketches, np.arange(a, a + n), least, int(node[a]) & (1 << 62) - 1)):
+            if found := list(_compare(sketches, np.arange(a, a + n), choose, int(node[a]) & (1 << 62) - 1)):
                 links.append(np.array(found))
-        a, b = (table.column("id").take(pa.array(x)) for x in np.concatenate(links).T)
-        return pa.table({"a": a, "b": b})
+        a, b, more = np.concatenate(links).T
+        a, b = (table.column("id").take(pa.array(x)) for x in (a, b))
+        return pa.table({"a": a, "b": b, "more": more.astype(bool)})
 
-    found = dealt.groupBy("bucket").applyInArrow(compare, f"a {kind}, b {kind}")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    found = dealt.groupBy("bucket").applyInArrow(compare, f"a {kind}, b {kind}, more boolean")
+    return found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("more").alias("more"))
 
 
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5,
@@ -215,7 +245,22 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
                 both.sort(kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 linked.append(share.denominator * common >= share.numerator * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            yield batch.select(["a", "b", "more"]).append_column("linked", pa.array(linked, pa.bool_()))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """``pairs`` with ``linked``: whether their full sets are similar enough."""
+        pairs = pairs.checkpoint()
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        shingles = texts.join(wanted, "id", "left_semi").mapInArrow(sets, f"id {kind}, shingles binary")
+        return (pairs.join(shingles.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+                     .join(shingles.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+                     .select("a", "b", "more", "x", "y")
+                     .mapInArrow(confirm, f"a {kind}, b {kind}, more boolean, linked boolean")).checkpoint()
+
+    def grouped(links: DataFrame) -> DataFrame:
+        """``id, group_id`` of every class."""
+        groups = connected_components(links, "a", "b").select(F.col("node").alias("id"), "group_id")
+        return classes.select("id").join(groups, "id", "left").select("id", F.coalesce("group_id", "id").alias("group_id"))
 
     work_dir(docs.sparkSession)
     # The set of a text is known by its size and two sums over its shingles.
@@ -223,15 +268,21 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     sketched = texts.mapInArrow(sketch, f"id {kind}, n_shingles long, one long, two long, sketch binary").checkpoint()
     classes = (sketched.filter("n_shingles > 0").groupBy(*of_set)
                        .agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))).filter("id is not null").checkpoint()
-    pairs = _candidates(classes, kind, similarity).checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    shingles = texts.join(wanted, "id", "left_semi").mapInArrow(sets, f"id {kind}, shingles binary")
-    links = (pairs.join(shingles.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-                  .join(shingles.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-                  .select("a", "b", "x", "y").mapInArrow(confirm, f"a {kind}, b {kind}"))
-    groups = connected_components(links, "a", "b").select(F.col("node").alias("id"), "group_id")
+    checked = confirmed(_candidates(classes, kind, similarity))
+    links = checked.filter("linked").select("a", "b")
+    groups = grouped(links)
+    # Only groups that an unconfirmed pair keeps apart can have links that a forest left out.
+    apart = (checked.filter("not linked").join(groups.toDF("a", "of_a"), "a").join(groups.toDF("b", "of_b"), "b")
+                    .filter("of_a <> of_b").select(F.explode(F.array("of_a", "of_b")).alias("group_id")).distinct())
+    again = groups.join(apart, "group_id", "left_semi").select("id").checkpoint()
+    most, more = _LINKS, not again.isEmpty()
+    while more:
+        checked = confirmed(_candidates(classes.join(again, "id").join(groups, "id"), kind, similarity, most))
+        links = links.union(checked.filter("linked").select("a", "b"))
+        groups = grouped(links)
+        most, more = most * _MORE, not checked.filter("more").isEmpty()
     named = (classes.join(groups, "id", "left")
-                    .select(*of_set, F.coalesce("group_id", "id").alias("component_id")))
+                    .select(*of_set, F.col("group_id").alias("component_id")))
     return (sketched.drop("sketch").join(named, of_set, "left")
                     .select(F.col("id").alias(key), "n_shingles",
                             F.coalesce("component_id", "id").alias("component_id"))

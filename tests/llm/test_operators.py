@@ -137,6 +137,32 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(got[i].kept == (label[i] == i) for i in range(len(rows)))
 
 
+def test_links_into_other_groups_tell_if_more_were_left_out():
+    alike = np.array([[9, 8, 7, 6], [8, 9, 5, 1], [7, 5, 9, 8], [6, 1, 8, 9]], np.uint8)
+    group = np.array([0, 1, 2, 2])
+    assert near_duplicates.links_between(alike, group, 5, 2) == [
+        (0, 1, True), (0, 2, True), (1, 0, False), (1, 2, False), (2, 0, False), (2, 1, False), (3, 0, False)]
+
+
+def test_weaker_links_beside_unconfirmed_ones_are_found(spark, monkeypatch):
+    # Each text keeps another part of one passage, so most pairs lie just above or below the threshold.
+    monkeypatch.setattr(near_duplicates, "_LINKS", 2)
+    base, rng = words(300, 77, 10**6).split(), np.random.default_rng(8)
+    rows = [" ".join(w if keep else f"own{i}-{j}" for j, (w, keep) in enumerate(zip(base, rng.random(300) > 0.055)))
+            for i in range(60)]
+    sets = [set(zip(w, w[1:])) for w in map(str.split, rows)]
+    label = list(range(60))
+    for i in range(60):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                a, b = label[i], label[j]
+                label = [min(a, b) if x in (a, b) else x for x in label]
+    assert 1 < len(set(label)) < 60
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = by_id(near_duplicates.group_near_duplicates(df, shingle=2))
+    assert [got[i].component_id for i in range(60)] == label
+
+
 def test_vector_links_match_all_pairs(spark, monkeypatch):
     rng = np.random.default_rng(6)
     base = rng.standard_normal((40, 16))
