@@ -13,8 +13,7 @@ Documents with equal sets count as one throughout, so thousands of copies cost
 no more than one text.  A leaf sends on only its strongest links, as a spanning
 forest, never all its pairs.  Where a link of a forest is not confirmed, weaker
 ones may have been left out because of it: the groups at its ends are compared
-again, now by each document's strongest links into other groups, and by more of
-them until none is left out.
+again by fresh sketches, whose forests join whole groups.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +44,8 @@ _MARGIN = 0.1
 _LEAF, _SMALL = 4096, 256
 _PIVOTS = 64
 _BUCKET_ROWS = 20_000
-#: Links into other groups that a document sends when it is first compared again, and their growth from then on.
-_LINKS, _MORE = 64, 16
+#: How often groups are compared again where unconfirmed links kept them apart.
+_AGAIN = 2
 
 
 def _distinct(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,13 +54,13 @@ def _distinct(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.concatenate([hashes[:0], *sets]), np.cumsum([0, *map(len, sets)])
 
 
-def _sketches(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _sketches(hashes: np.ndarray, bounds: np.ndarray, seed: int) -> np.ndarray:
     """The minwise tokens of each non-empty set, one row per set."""
     full = bounds[:-1][bounds[:-1] < bounds[1:]]
     out = np.empty((len(full), TOKENS), np.uint32)
     if len(full):
-        for j, seed in enumerate(seeds(TOKENS, 11)):
-            out[:, j] = np.minimum.reduceat((hashes * (seed | np.uint64(1))) >> np.uint64(32), full)
+        for j, factor in enumerate(seeds(TOKENS, seed)):
+            out[:, j] = np.minimum.reduceat((hashes * (factor | np.uint64(1))) >> np.uint64(32), full)
     return out
 
 
@@ -105,19 +105,13 @@ def strongest_links(alike: np.ndarray, least: int) -> list[tuple[int, int]]:
     return links
 
 
-def links_between(alike: np.ndarray, group: np.ndarray, least: int, most: int) -> list[tuple[int, int, bool]]:
-    """Each row's ``most`` strongest links of at least ``least`` into other groups, marked if it has more."""
-    links = []
-    for a, row in enumerate(np.where(group[:, None] == group[None], 0, alike)):
-        others = np.flatnonzero(row >= least)
-        more = len(others) > most
-        if more:
-            others = others[np.argsort(-row[others].astype(int), kind="stable")[:most]]
-        links += [(a, int(b), more) for b in others]
-    return links
+def links_between(alike: np.ndarray, group: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """The strongest links that join whole groups, as a spanning forest over these."""
+    joined = np.where(group[:, None] == group[None], np.uint8(255), alike)
+    return [(a, b) for a, b in strongest_links(joined, least) if group[a] != group[b]]
 
 
-def _compare(sketches: np.ndarray, rows: np.ndarray, choose: Callable, node: int, level: int = 0) -> Iterator[tuple]:
+def _compare(sketches: np.ndarray, rows: np.ndarray, choose: Callable, node: int, level: int = 0) -> Iterator[tuple[int, int]]:
     """Links that ``choose`` takes among ``rows``: branch a large and varied node by selected tokens, else compare all."""
     own = sketches[rows]
     if len(rows) > _SMALL and level < 8:
@@ -130,18 +124,16 @@ def _compare(sketches: np.ndarray, rows: np.ndarray, choose: Callable, node: int
                     if len(part) > 1:
                         yield from _compare(sketches, part, choose, int(mix(np.array([node + t], np.uint64))[0]), level + 1)
             return
-    for a, b, *more in choose(_agreements(own), rows):
-        yield int(rows[a]), int(rows[b]), any(more)
+    for a, b in choose(_agreements(own), rows):
+        yield int(rows[a]), int(rows[b])
 
 
-def _candidates(classes: DataFrame, kind: str, similarity: float, most: int = 0) -> DataFrame:
-    """``a, b, more``: pairs of classes whose sketches agree in about ``similarity`` of their tokens.
+def _candidates(classes: DataFrame, kind: str, similarity: float) -> DataFrame:
+    """``a, b``: pairs of classes whose sketches agree in about ``similarity`` of their tokens.
 
-    By default they are the leaves' spanning forests.  With ``most``, they are
-    each class's strongest links into other groups (column ``group_id``), and
-    ``more`` marks those of a class that has further ones.
+    With a column ``group_id``, only links between groups count.
     """
-    carried = ["id", "group_id"] if most else ["id"]
+    carried = [c for c in ("id", "group_id") if c in classes.columns]
     count = classes.count()
     depth = max(1, round(math.log(max(2, count)) / math.log(64)))
     meet = (1 - (1 - similarity) * (1 - _SECOND * similarity)) ** depth
@@ -183,21 +175,20 @@ def _candidates(classes: DataFrame, kind: str, similarity: float, most: int = 0)
         sizes = np.diff(edges)
         group = table.column(carried[-1]).dictionary_encode().combine_chunks().indices.to_numpy()
 
-        def choose(alike: np.ndarray, rows: np.ndarray) -> list[tuple]:
-            return links_between(alike, group[rows], least, most) if most else strongest_links(alike, least)
+        def choose(alike: np.ndarray, rows: np.ndarray) -> list[tuple[int, int]]:
+            return links_between(alike, group[rows], least)
 
         twos = edges[:-1][sizes == 2]
         twos = twos[((sketches[twos] == sketches[twos + 1]).sum(1) >= least) & (group[twos] != group[twos + 1])]
-        links = [np.stack([twos, twos + 1, np.zeros_like(twos)], 1)]
+        links = [np.stack([twos, twos + 1], 1)]
         for a, n in zip(edges[:-1][sizes > 2].tolist(), sizes[sizes > 2].tolist()):
             if found := list(_compare(sketches, np.arange(a, a + n), choose, int(node[a]) & (1 << 62) - 1)):
                 links.append(np.array(found))
-        a, b, more = np.concatenate(links).T
-        a, b = (table.column("id").take(pa.array(x)) for x in (a, b))
-        return pa.table({"a": a, "b": b, "more": more.astype(bool)})
+        a, b = (table.column("id").take(pa.array(x)) for x in np.concatenate(links).T)
+        return pa.table({"a": a, "b": b})
 
-    found = dealt.groupBy("bucket").applyInArrow(compare, f"a {kind}, b {kind}, more boolean")
-    return found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("more").alias("more"))
+    found = dealt.groupBy("bucket").applyInArrow(compare, f"a {kind}, b {kind}")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5,
@@ -217,13 +208,13 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     share = Fraction(str(similarity))
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketch(batches: Iterator[pa.RecordBatch], seed: int = 11) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "text"):
             hashes, bounds = _distinct(*Words(batch.column("text"), lower=True).shingles(shingle))
             sizes = np.diff(bounds)
             sums = [np.concatenate([[0], np.cumsum(x, dtype=np.uint64)]) for x in (hashes, mix(hashes))]
             one, two = ((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums)
-            rows = iter(_sketches(hashes, bounds))
+            rows = iter(_sketches(hashes, bounds, seed))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(one, mask=sizes == 0),
                  pa.array(two, mask=sizes == 0), pa.array([next(rows).tobytes() if n else None for n in sizes], pa.binary())],
@@ -245,7 +236,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
                 both.sort(kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 linked.append(share.denominator * common >= share.numerator * (len(both) - common))
-            yield batch.select(["a", "b", "more"]).append_column("linked", pa.array(linked, pa.bool_()))
+            yield batch.select(["a", "b"]).append_column("linked", pa.array(linked, pa.bool_()))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """``pairs`` with ``linked``: whether their full sets are similar enough."""
@@ -254,8 +245,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
         shingles = texts.join(wanted, "id", "left_semi").mapInArrow(sets, f"id {kind}, shingles binary")
         return (pairs.join(shingles.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
                      .join(shingles.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-                     .select("a", "b", "more", "x", "y")
-                     .mapInArrow(confirm, f"a {kind}, b {kind}, more boolean, linked boolean")).checkpoint()
+                     .select("a", "b", "x", "y").mapInArrow(confirm, f"a {kind}, b {kind}, linked boolean")).checkpoint()
 
     def grouped(links: DataFrame) -> DataFrame:
         """``id, group_id`` of every class."""
@@ -265,22 +255,25 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     work_dir(docs.sparkSession)
     # The set of a text is known by its size and two sums over its shingles.
     of_set = ["n_shingles", "one", "two"]
-    sketched = texts.mapInArrow(sketch, f"id {kind}, n_shingles long, one long, two long, sketch binary").checkpoint()
+    columns = f"id {kind}, n_shingles long, one long, two long, sketch binary"
+    sketched = texts.mapInArrow(sketch, columns).checkpoint()
     classes = (sketched.filter("n_shingles > 0").groupBy(*of_set)
                        .agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))).filter("id is not null").checkpoint()
     checked = confirmed(_candidates(classes, kind, similarity))
     links = checked.filter("linked").select("a", "b")
     groups = grouped(links)
-    # Only groups that an unconfirmed pair keeps apart can have links that a forest left out.
-    apart = (checked.filter("not linked").join(groups.toDF("a", "of_a"), "a").join(groups.toDF("b", "of_b"), "b")
-                    .filter("of_a <> of_b").select(F.explode(F.array("of_a", "of_b")).alias("group_id")).distinct())
-    again = groups.join(apart, "group_id", "left_semi").select("id").checkpoint()
-    most, more = _LINKS, not again.isEmpty()
-    while more:
-        checked = confirmed(_candidates(classes.join(again, "id").join(groups, "id"), kind, similarity, most))
+    for seed in range(1, _AGAIN + 1):
+        # Only groups that an unconfirmed pair keeps apart can have links that a forest left out.
+        apart = (checked.filter("not linked").join(groups.toDF("a", "of_a"), "a").join(groups.toDF("b", "of_b"), "b")
+                        .filter("of_a <> of_b").select(F.explode(F.array("of_a", "of_b")).alias("group_id")).distinct())
+        again = groups.join(apart, "group_id", "left_semi").select("id", "group_id").checkpoint()
+        if again.isEmpty():
+            break
+        fresh = (texts.join(again, "id", "left_semi").mapInArrow(partial(sketch, seed=100 + seed), columns)
+                      .groupBy("id").agg(F.first("sketch").alias("sketch")).join(again, "id").checkpoint())
+        checked = confirmed(_candidates(fresh, kind, similarity))
         links = links.union(checked.filter("linked").select("a", "b"))
         groups = grouped(links)
-        most, more = most * _MORE, not checked.filter("more").isEmpty()
     named = (classes.join(groups, "id", "left")
                     .select(*of_set, F.col("group_id").alias("component_id")))
     return (sketched.drop("sketch").join(named, of_set, "left")

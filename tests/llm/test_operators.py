@@ -137,16 +137,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(got[i].kept == (label[i] == i) for i in range(len(rows)))
 
 
-def test_links_into_other_groups_tell_if_more_were_left_out():
-    alike = np.array([[9, 8, 7, 6], [8, 9, 5, 1], [7, 5, 9, 8], [6, 1, 8, 9]], np.uint8)
-    group = np.array([0, 1, 2, 2])
-    assert near_duplicates.links_between(alike, group, 5, 2) == [
-        (0, 1, True), (0, 2, True), (1, 0, False), (1, 2, False), (2, 0, False), (2, 1, False), (3, 0, False)]
+def test_links_join_whole_groups_by_the_strongest():
+    alike = np.array([[9, 8, 7, 6], [8, 9, 5, 1], [7, 5, 9, 3], [6, 1, 3, 9]], np.uint8)
+    links = near_duplicates.links_between(alike, np.array([0, 1, 2, 2]), 5)
+    assert {frozenset(x) for x in links} == {frozenset((0, 1)), frozenset((0, 2))}
 
 
-def test_weaker_links_beside_unconfirmed_ones_are_found(spark, monkeypatch):
+def test_weaker_links_beside_unconfirmed_ones_are_found(spark):
     # Each text keeps another part of one passage, so most pairs lie just above or below the threshold.
-    monkeypatch.setattr(near_duplicates, "_LINKS", 2)
     base, rng = words(300, 77, 10**6).split(), np.random.default_rng(8)
     rows = [" ".join(w if keep else f"own{i}-{j}" for j, (w, keep) in enumerate(zip(base, rng.random(300) > 0.055)))
             for i in range(60)]
