@@ -117,8 +117,11 @@ RESPONSE_SCHEMA = T.StructType([
 ])
 RESPONSE_COLUMNS = RESPONSE_SCHEMA.fieldNames()
 
+# Landed lists of the upper catalog levels: model years, makes and rating models.
+CATALOG_RESPONSE_SCHEMA = T.StructType([f for f in RESPONSE_SCHEMA if f.name not in ("model", "VehicleId")])
+
 # Endpoints whose envelope spells the list field 'Results'.
-UPPER_RESULTS_ENDPOINTS = ("ratings", "rating_variants")
+UPPER_RESULTS_ENDPOINTS = ("ratings", "rating_variants", "rating_years", "rating_makes", "rating_models")
 
 CATALOG_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
@@ -172,6 +175,7 @@ TABLE_SCHEMAS = {
     "recalls": RECALL_SCHEMA,
     "ratings": RATING_SCHEMA,
     "api_responses": RESPONSE_SCHEMA,
+    "catalog_responses": CATALOG_RESPONSE_SCHEMA,
     "vehicle_catalog": CATALOG_SCHEMA,
     "fetch_tracker": TRACKER_SCHEMA,
     "parent_sales": SALES_SCHEMA,
