@@ -90,7 +90,7 @@ def refresh_catalog_makes_run(store: Store, run_id: str, catalog: DataFrame, res
 
 
 def refresh_rating_models_run(store: Store, run_id: str, catalog: DataFrame, responses: DataFrame,
-                              fetch_tracker: DataFrame) -> DataFrame:
+                              fetch_tracker: DataFrame, stage: str = "rating_models") -> DataFrame:
     """Merge rating make and model lists, register their keys and stamp the makes whose models were fetched."""
     record = T.StructType([T.StructField("ModelYear", T.StringType()), T.StructField("Make", T.StringType()),
                            T.StructField("Model", T.StringType()), T.StructField("VehicleId", T.LongType())])
@@ -105,12 +105,12 @@ def refresh_rating_models_run(store: Store, run_id: str, catalog: DataFrame, res
     stored = store.read("vehicle_catalog", fallback=catalog).select(*CATALOG_KEY)
     store.commit("vehicle_catalog", stored.unionByName(models.select(
         F.lit("ratings").alias("source"), "*", F.lit(None).cast("string").alias("VehicleDescription"))).distinct(),
-        run_id, "rating_models")
+        run_id, stage)
     makes = _add_keys(store, fetch_tracker, RATING_MAKES, listed("rating_makes"))
     stamped = tracking.record_fetch(makes, counting_fetches(responses, "rating_models"), ["modelYear", "make"])
     variants = _add_keys(store, fetch_tracker, RATING_MODELS, models)
-    store.commit(f"trackers/{RATING_MAKES}", stamped, run_id, "rating_models")
-    store.commit(f"trackers/{RATING_MODELS}", variants, run_id, "rating_models")
+    store.commit(f"trackers/{RATING_MAKES}", stamped, run_id, stage)
+    store.commit(f"trackers/{RATING_MODELS}", variants, run_id, stage)
     return current_trackers(store, fetch_tracker, [RATING_MAKES, RATING_MODELS]).select(
         "tracker", "modelYear", "make", "model", "VehicleId", "last_updated", "item_count")
 

@@ -1,28 +1,29 @@
 """The daily refresh: fetch due keys, merge, measure, load and export.
 
 Every stage reads the current snapshots of one store and commits new ones;
-facts are committed before the trackers that describe them.  Requests run on
-the executors through ``fetch_by_key``; the jobs here replay the landed
-responses (a join of due keys with what was recorded) so a run can be
+facts are committed before the trackers that describe them.  Live requests run
+on the executors through ``sources.api.fetch_by_key``; the jobs here replay the
+landed responses (a join of due keys with what was recorded) so a run can be
 repeated, tested and audited without calling the API again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autowatch.functions.columns import percent_encode
 from autowatch.operators import metrics, tracking
-from autowatch.plans import exports, refresh
+from autowatch.plans import catalog_lists, exports, refresh
 from autowatch.plans.investigations import load_investigations_from
 from autowatch.plans.trackers import DEFAULT_AS_OF, API_BASE, complaint_request_url, counting_fetches
 from autowatch.schemas import (COMPLAINT_SCHEMA, RATING_SCHEMA, RECALL_SCHEMA, RESPONSE_SCHEMA,
                                TRACKER_SCHEMA)
 from autowatch.session import new_run_dir
-from autowatch.sources.api import attach_recorded, fetch_by_key as fetch, replayed
+from autowatch.sources.api import attach_recorded
 from autowatch.sources.csv import export_csv
 from autowatch.sources.store import Store
 from autowatch.sources.tables import read_table
@@ -67,6 +68,7 @@ ENDPOINT_TRACKER = {
     "ratings": "ratings_download_tracker",
     "complaint_models": "complaints_model_download_tracker",
     "recall_models": "recalls_model_download_tracker",
+    "rating_models": "ratings_model_download_tracker",
     "rating_variants": "ratings_model_variants_download_tracker",
 }
 REQUEST_KEYS = ["modelYear", "make", "model", "VehicleId"]
@@ -81,20 +83,34 @@ def due_requests(fetch_tracker: DataFrame, endpoint: str, as_of: dt.datetime,
     due = tracking.select_due(rows, policy, as_of)
     if name == "ratings_model_variants_download_tracker":
         due = tracking.exclude_rated(due, tracking.tracker_rows(fetch_tracker, "ratings_download_tracker"))
+    if endpoint == "rating_models":
+        # The tracker has a row for each listed vehicle; the list is asked for once a make.
+        due = due.select("modelYear", "make").distinct()
+    return _requests(due, endpoint, run_id)
+
+
+def _requests(keys: DataFrame, endpoint: str, run_id: str) -> DataFrame:
+    """A request of ``endpoint`` for each row of ``keys``; key parts that it lacks are null."""
     for c in REQUEST_KEYS:
-        if c not in due.columns:
-            due = due.withColumn(c, F.lit(None).cast(TRACKER_SCHEMA[c].dataType))
+        if c not in keys.columns:
+            keys = keys.withColumn(c, F.lit(None).cast(TRACKER_SCHEMA[c].dataType))
     rid = F.xxhash64(F.lit(run_id), F.lit(endpoint), *[F.col(c) for c in REQUEST_KEYS])
-    return due.select(rid.alias("response_id"), F.lit(endpoint).alias("endpoint"), *REQUEST_KEYS,
-                      request_url(endpoint).alias("url"))
+    return keys.select(rid.alias("response_id"), F.lit(endpoint).alias("endpoint"), *REQUEST_KEYS,
+                       request_url(endpoint).alias("url"))
 
 
-def replay_fetch(requests: DataFrame, landed: DataFrame, partitions: int = 8) -> DataFrame:
-    """Fetch each request, answered from the latest landed reply of its key."""
-    keys = ["endpoint"] + REQUEST_KEYS
-    with_rec = attach_recorded(requests, landed.select(*RESPONSE_SCHEMA.fieldNames()),
-                               [k for k in keys])
-    return fetch(with_rec, replayed, requests_per_second=0, retry_pause=0, partitions=partitions)
+def replay_fetch(requests: DataFrame, landed: DataFrame, retries: int = 3) -> DataFrame:
+    """Answer each request by the latest landed reply of its key.
+
+    A key without a recorded status is a request that failed ``retries`` times.
+    """
+    answered = attach_recorded(requests, landed, ["endpoint"] + REQUEST_KEYS)
+    failed = F.col("_rec_status").isNull()
+    return answered.select(
+        "response_id", "endpoint", *REQUEST_KEYS, "url", F.col("_rec_status").alias("status"),
+        F.when(failed, retries).otherwise(1).alias("attempts"), F.when(~failed, F.col("_rec_body")).alias("body"),
+        F.when(failed, F.coalesce("_rec_error", F.lit("no reply recorded"))).alias("error"),
+        F.current_timestamp().alias("fetched_at"))
 
 
 def land(store: Store, run_id: str, endpoint: str, responses: DataFrame) -> DataFrame:
@@ -111,9 +127,35 @@ def fetch_by_key(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS
                 replay_fetch(due_requests(ft, "complaints", as_of, run), landed))
 
 
+def discover_lists_run(store: Store, run_id: str, as_of: dt.datetime, catalog: DataFrame,
+                       landed: DataFrame, fetch_tracker: DataFrame) -> None:
+    """Fetch the model years, the makes of the years followed, and due rating model lists; register their keys."""
+    landed = landed.select("*", *[F.lit(None).cast(TRACKER_SCHEMA[c].dataType).alias(c)
+                                  for c in REQUEST_KEYS if c not in landed.columns])
+
+    def fetched(endpoint: str, keys: DataFrame) -> DataFrame:
+        return land(store, run_id, endpoint, replay_fetch(_requests(keys, endpoint, run_id), landed))
+
+    feeds = {"complaints": "complaint", "recalls": "recall", "ratings": "rating"}
+    once = store.spark.range(1)
+    replies = [fetched(f"{feed}_years", once) for feed in feeds.values()]
+    years = catalog_lists.refresh_model_years_run(store, run_id, reduce(DataFrame.unionByName, replies))
+    makes = {source: fetched(f"{feed}_makes", years.filter((F.col("source") == source) & F.col("fetch_makes")))
+             for source, feed in feeds.items()}
+    catalog_lists.refresh_catalog_makes_run(store, run_id, catalog, makes["complaints"].unionByName(makes["recalls"]),
+                                            fetch_tracker)
+    # The makes registered first are asked for their models in the same run.
+    catalog_lists.refresh_rating_models_run(store, run_id, catalog, makes["ratings"], fetch_tracker)
+    trackers = refresh.current_trackers(store, fetch_tracker, [catalog_lists.RATING_MAKES])
+    models = land(store, run_id, "rating_models",
+                  replay_fetch(due_requests(trackers, "rating_models", as_of, run_id), landed))
+    catalog_lists.refresh_rating_models_run(store, run_id, catalog, models, fetch_tracker, stage="rating_variants")
+
+
 def discover_catalog_run(store: Store, run_id: str, as_of: dt.datetime, catalog: DataFrame,
-                         landed: DataFrame, fetch_tracker: DataFrame) -> DataFrame:
-    """Fetch due model and variant lists, merge them, register new keys."""
+                         landed: DataFrame, fetch_tracker: DataFrame, lists: DataFrame) -> DataFrame:
+    """Fetch all levels, from model years (landed in ``lists``) down to variants; merge them and register new keys."""
+    discover_lists_run(store, run_id, as_of, catalog, lists, fetch_tracker)
     got = []
     trackers = refresh.current_trackers(store, fetch_tracker, ENDPOINT_TRACKER.values())
     for endpoint in ("complaint_models", "recall_models", "rating_variants"):
@@ -132,11 +174,11 @@ def discover_catalog_run(store: Store, run_id: str, as_of: dt.datetime, catalog:
 
 
 def discover_catalog(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Walk model lists and variant lists of due keys into the vehicle catalog."""
+    """Walk the API's lists from model years to makes, models and variants into the vehicle catalog."""
     store, run = Store(spark, new_run_dir(spark, "store")), refresh.run_id_for(as_of)
-    t = {n: read_table(spark, root, n) for n in ("vehicle_catalog", "api_responses", "fetch_tracker")}
+    t = {n: read_table(spark, root, n) for n in ("vehicle_catalog", "api_responses", "fetch_tracker", "catalog_responses")}
     return discover_catalog_run(store, run, as_of, t["vehicle_catalog"], t["api_responses"],
-                                t["fetch_tracker"])
+                                t["fetch_tracker"], t["catalog_responses"])
 
 
 def _count(df: DataFrame, step: str) -> DataFrame:
@@ -149,9 +191,10 @@ def daily_refresh_run(spark: SparkSession, root: str, store: Store, out_dir: str
     run = store.start(refresh.run_id_for(as_of))
     t = {n: read_table(spark, root, n) for n in (
         "complaints", "recalls", "ratings", "api_responses", "vehicle_catalog", "fetch_tracker",
-        "parent_sales", "investigation_lines", "dictionary_docs")}
+        "parent_sales", "investigation_lines", "dictionary_docs", "catalog_responses")}
     landed = t["api_responses"]
-    cat = discover_catalog_run(store, run, as_of, t["vehicle_catalog"], landed, t["fetch_tracker"])
+    cat = discover_catalog_run(store, run, as_of, t["vehicle_catalog"], landed, t["fetch_tracker"],
+                               t["catalog_responses"])
     # Keys registered just now are due, and keys stamped by earlier runs are not.
     trackers = refresh.current_trackers(store, t["fetch_tracker"], ENDPOINT_TRACKER.values())
     fetched = {e: land(store, run, e, replay_fetch(due_requests(trackers, e, as_of, run),

@@ -28,9 +28,6 @@ from autowatch.schemas import RESPONSE_SCHEMA
 # seconds and returns (status, body); it raises when no reply came.
 Transport = Callable[[dict, float], tuple]
 
-RECORDED = ("_rec_status", "_rec_body", "_rec_error")
-
-
 def http_get(request: dict, timeout: float) -> tuple:
     """GET the request's URL; returns (status, body).  Raises on a transport failure."""
     url = request["url"]
@@ -64,8 +61,7 @@ def _fetch_partition(transport: Transport, retries: int, timeout: float, pause:
                         error = f"{type(e).__name__}: {e}"
                         if attempts < retries and retry_pause > 0:
                             time.sleep(retry_pause)
-                d = {k: v for k, v in row.items() if k not in RECORDED}
-                d.update(status=status, attempts=attempts, body=body, error=error,
+                d = dict(row, status=status, attempts=attempts, body=body, error=error,
                          fetched_at=clock())
                 out.append(d)
             yield pd.DataFrame(out, columns=RESPONSE_SCHEMA.fieldNames()).astype(
@@ -94,28 +90,15 @@ def fetch_by_key(requests: DataFrame, transport: Transport = http_get, retries:
                               for c, t in (("response_id", "bigint"), ("endpoint", "string"),
                                            ("modelYear", "string"), ("make", "string"),
                                            ("model", "string"), ("VehicleId", "bigint"),
-                                           ("url", "string"))],
-                            *[c for c in RECORDED if c in requests.columns])
+                                           ("url", "string"))])
     return keyed.repartition(partitions).mapInPandas(
         _fetch_partition(transport, retries, timeout, pause, retry_pause, clock), RESPONSE_SCHEMA)
 
 
-def replayed(request: dict, timeout: float) -> tuple:
-    """Transport answering from a recorded reply carried on the request row.
-
-    A recorded reply without a status stands for a request that timed out,
-    so it raises and goes through the same retries as a live one.
-    """
-    if request.get("_rec_status") is None:
-        raise TimeoutError(request.get("_rec_error") or "no reply recorded")
-    return int(request["_rec_status"]), request.get("_rec_body")
-
-
 def attach_recorded(requests: DataFrame, landed: DataFrame, keys: list[str]) -> DataFrame:
     """Carry the latest landed reply for each request's key onto the request.
 
-    This is a join, so replaying scales with both tables; ``replayed`` then
-    serves the reply inside ``fetch_by_key``.
+    The reply's columns are ``_rec_status``, ``_rec_body`` and ``_rec_error``.
     """
     from autowatch.functions.columns import desc
     from autowatch.operators.dedup import keep_first

@@ -23,10 +23,11 @@ def test_discover_registers_new_keys(spark, medium, tmp_path):
     from autowatch.plans.trackers import DEFAULT_AS_OF
     from autowatch.schemas import TRACKER_SCHEMA
     from autowatch.sources.store import Store
-    t = {n: read_table(spark, medium, n) for n in ("vehicle_catalog", "api_responses", "fetch_tracker")}
+    t = {n: read_table(spark, medium, n) for n in ("vehicle_catalog", "api_responses", "fetch_tracker", "catalog_responses")}
     store = Store(spark, str(tmp_path / "store"))
     cat = daily.discover_catalog_run(store, run_id_for(DEFAULT_AS_OF), DEFAULT_AS_OF,
-                                     t["vehicle_catalog"], t["api_responses"], t["fetch_tracker"])
+                                     t["vehicle_catalog"], t["api_responses"], t["fetch_tracker"],
+                                     t["catalog_responses"])
     assert cat.count() == cat.distinct().count()
     before = t["vehicle_catalog"].select(*cat.columns)
     assert before.subtract(cat).count() == 0
@@ -34,8 +35,17 @@ def test_discover_registers_new_keys(spark, medium, tmp_path):
     keys = cat.filter("source = 'complaints'").select("modelYear", "make", "model").dropna()
     assert keys.subtract(tracker.select("modelYear", "make", "model")).count() == 0
     model_tracker = store.read("trackers/complaints_model_download_tracker", TRACKER_SCHEMA)
-    assert model_tracker.count() == tracking.tracker_rows(
-        t["fetch_tracker"], "complaints_model_download_tracker").count()
+    before = tracking.tracker_rows(t["fetch_tracker"], "complaints_model_download_tracker").count()
+    makes = store.read("catalog_makes")
+    assert model_tracker.count() == before + makes.filter("source = 'complaints' and registered").count()
+    # Each level asks for what the level above it listed.
+    years = store.read("model_years/complaints").filter("fetch_makes").select("modelYear")
+    asked = spark.read.parquet(store.latest("responses/complaint_makes"))
+    assert years.count() > 0 and sorted(asked.select("modelYear").collect()) == sorted(years.collect())
+    ratings = store.read("trackers/ratings_model_download_tracker", TRACKER_SCHEMA)
+    answered = spark.read.parquet(store.latest("responses/rating_models")).filter("status in (200, 400)")
+    assert answered.count() > 0
+    assert answered.join(ratings.filter("last_updated is null"), ["modelYear", "make"], "left_semi").count() == 0
 
 
 def test_daily_refresh_outputs_agree(spark, medium):
