@@ -27,22 +27,41 @@ def car_models_export_rows(catalog: DataFrame, from_year: int = EXPORT_FROM_YEAR
                    .select("modelYear", "make", "model").distinct())
 
 
+RATINGS_ORDER = ["ModelYear", "Make", "Model", "VehicleId"]
+RECALLS_ORDER = ["NHTSACampaignNumber", "ReportReceivedDate", "Component", "ModelYear", "Make", "Model",
+                 "NHTSAActionNumber"]
+
+
+def _in_order(rows: DataFrame, order: list[str]) -> DataFrame:
+    return rows.orderBy(*[F.col(k).asc_nulls_last() for k in order])
+
+
+def _rating_rows(ratings: DataFrame) -> DataFrame:
+    return dedup.ratings_export_rows(ratings).select(*RATING_SCHEMA.fieldNames())
+
+
+def _recall_rows(recalls: DataFrame) -> DataFrame:
+    return dedup.recalls_export_rows(recalls).select(*RECALL_COLUMNS)
+
+
 def ratings_export(ratings: DataFrame) -> DataFrame:
-    keys = ["ModelYear", "Make", "Model", "VehicleId"]
-    return (dedup.ratings_export_rows(ratings).select(*RATING_SCHEMA.fieldNames())
-            .orderBy(*[F.col(k).asc_nulls_last() for k in keys]))
+    return _in_order(_rating_rows(ratings), RATINGS_ORDER)
 
 
 def recalls_export(recalls: DataFrame) -> DataFrame:
-    keys = ["NHTSACampaignNumber", "ReportReceivedDate", "Component", "ModelYear", "Make", "Model",
-            "NHTSAActionNumber"]
-    return (dedup.recalls_export_rows(recalls).select(*RECALL_COLUMNS)
-            .orderBy(*[F.col(k).asc_nulls_last() for k in keys]))
+    return _in_order(_recall_rows(recalls), RECALLS_ORDER)
 
 
-def _write(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
-    export_csv(df, f"{out_dir or new_run_dir(spark, 'exports')}/{name}")
-    return df
+def _write(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None,
+           order: list[str] | None = None) -> DataFrame:
+    """Write the export and return its rows, which are computed once and kept as Parquet."""
+    folder = new_run_dir(spark, "exports")
+    df.write.parquet(f"{folder}/rows")
+    rows = spark.read.schema(df.schema).parquet(f"{folder}/rows")
+    if order:
+        rows = _in_order(rows, order)
+    export_csv(rows, f"{out_dir or folder}/{name}")
+    return rows
 
 
 def export_complaints(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -56,11 +75,11 @@ def export_car_models(spark: SparkSession, root: str, out_dir: str | None = None
 
 
 def export_ratings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    return _write(spark, ratings_export(read_table(spark, root, "ratings")), "ratings.csv", out_dir)
+    return _write(spark, _rating_rows(read_table(spark, root, "ratings")), "ratings.csv", out_dir, RATINGS_ORDER)
 
 
 def export_recalls(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    return _write(spark, recalls_export(read_table(spark, root, "recalls")), "recalls.csv", out_dir)
+    return _write(spark, _recall_rows(read_table(spark, root, "recalls")), "recalls.csv", out_dir, RECALLS_ORDER)
 
 
 def export_investigations(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
