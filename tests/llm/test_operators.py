@@ -262,6 +262,20 @@ def test_fingerprints_estimate_similarity(spark, texts):
     assert [r.n for r in empty.select(F.size(fingerprints.signature(F.col("a"))).alias("n")).collect()] == [0, 0, 0]
 
 
+def test_fingerprints_weigh_repeated_lines(spark):
+    # Made-up texts: one line many times, then a part that only one of the two has.
+    pairs = []
+    for i in range(80):
+        line, rest, other = (words(n, s + i, 3000).split() for n, s in ((6, 0), (120, 100), (120, 200)))
+        a, b = line * 40 + rest, line * (10 + i % 30) + rest[:60] + other[:i]
+        x, y = Counter(a), Counter(b)
+        pairs.append((" ".join(a), " ".join(b), sum((x & y).values()) / sum((x | y).values())))
+    df = spark.createDataFrame(pairs, "a string, b string, true double")
+    sign = [fingerprints.signature(F.col(c), shingle=1) for c in "ab"]
+    error = [r.e for r in df.select((fingerprints.likeness(*sign) - F.col("true")).alias("e")).collect()]
+    assert abs(np.mean(error)) < 0.02 and np.std(error) < 0.06
+
+
 def test_next_texts(docs, texts):
     got = by_id(fingerprints.with_next(docs), "id")
     for k, t in texts.items():
