@@ -6,7 +6,8 @@ Jaccard similarity.  In each of several independent trees a document descends
 from the root by a few tokens that the node selects, into the child named by
 each token's value.  Similar documents meet in some leaf of some tree, and the
 number of trees is set by the recall wanted.  Leaves are compared exhaustively;
-a large one is first branched further.  Links found on sketches are confirmed
+a large one is first branched further, and one too large for a task is dealt into
+parts of which every two are compared.  Links found on sketches are confirmed
 on the full sets, and linked documents form groups.
 
 Documents with equal sets count as one throughout, so thousands of copies cost
@@ -42,7 +43,6 @@ _SECOND = 0.25
 _MARGIN = 0.1
 #: Documents of a leaf that are compared in one task, and below which none are branched.
 _LEAF, _SMALL = 4096, 256
-_PIVOTS = 64
 _BUCKET_ROWS = 20_000
 #: How often groups are compared again where unconfirmed links kept them apart.
 _AGAIN = 2
@@ -156,15 +156,16 @@ def _candidates(classes: DataFrame, kind: str, similarity: float) -> DataFrame:
     members = classes.select("sketch", *carried).mapInArrow(
         branch, ", ".join(["leaf long, sketch binary", *(f"{c} {kind}" for c in carried)]))
     large = members.groupBy("leaf").agg(F.count("*").alias("n")).filter(F.col("n") > _LEAF)
-    # A leaf too large for one task is dealt into parts, each with the same few pivots.
-    parts = F.ceil(F.col("n") / _LEAF).cast("int")
-    draw = F.pmod(F.xxhash64("leaf", "id"), F.lit(1 << 30))
-    part = (F.when(F.col("n").isNull(), F.array(F.lit(0)))
-             .when(draw * F.col("n") < _PIVOTS * float(1 << 30), F.sequence(F.lit(0), parts - 1))
-             .otherwise(F.array(F.pmod(draw, parts).cast("int"))))
+    # A leaf too large for one task is dealt into parts of half a task's size, and every two parts meet in one task.
+    parts = F.ceil(F.col("n") / (_LEAF // 2)).cast("int")
+    own = F.pmod(F.xxhash64("leaf", "id"), parts).cast("int")
+    others = F.filter(F.sequence(F.lit(0), parts - 1), lambda other: other != own)
+    part = F.when(F.col("n").isNull(), F.array(F.lit(0))).otherwise(
+        F.transform(others, lambda other: F.least(own, other) * parts + F.greatest(own, other)))
     buckets = max(1, round(count * trees * (1 + _SECOND) ** depth / _BUCKET_ROWS))
     dealt = (members.join(large, "leaf", "left").withColumn("part", F.explode(part))
-                    .select(F.pmod(F.xxhash64("leaf", "part"), F.lit(buckets)).alias("bucket"),
+                    .select(F.when(F.col("n").isNull(), F.pmod(F.xxhash64("leaf", "part"), F.lit(buckets)))
+                             .otherwise(F.xxhash64("leaf", "part")).alias("bucket"),
                             F.xxhash64("leaf", "part").alias("node"), "sketch", *carried))
 
     def compare(table: pa.Table) -> pa.Table:

@@ -161,6 +161,18 @@ def test_weaker_links_beside_unconfirmed_ones_are_found(spark):
     assert [got[i].component_id for i in range(60)] == label
 
 
+def test_pairs_are_found_in_leaves_too_large_for_a_task(spark, monkeypatch):
+    # Made-up sketches that share a template; every two neighbours are near-duplicates.
+    monkeypatch.setattr(near_duplicates, "_LEAF", 256)
+    rng, size = np.random.default_rng(4), (1000, near_duplicates.TOKENS)
+    own = np.where(rng.random(size) < 0.775, rng.integers(0, 2**32, size[1]), rng.integers(0, 2**32, size)).astype(np.uint32)
+    twin = np.where(rng.random(size) < 0.12, rng.integers(0, 2**32, size), own).astype(np.uint32)
+    rows = [(2 * i + j, x[i].tobytes()) for i in range(1000) for j, x in enumerate((own, twin))]
+    classes = spark.createDataFrame(rows, "id long, sketch binary")
+    found = {(r.a, r.b) for r in near_duplicates._candidates(classes, "bigint", 0.8).collect()}
+    assert sum((2 * i, 2 * i + 1) in found for i in range(1000)) >= 998
+
+
 def test_vector_links_match_all_pairs(spark, monkeypatch):
     rng = np.random.default_rng(6)
     base = rng.standard_normal((40, 16))
