@@ -3,7 +3,7 @@
 Pages of one host share their layout.  Each page names the container that
 holds its prose, as a path of tags and classes without digits; Spark counts
 the votes per host, and every page is then read again at its host's winning
-path.  A page that lacks that path uses its own.
+path.  A page with prose outside that path uses its own.
 """
 
 from __future__ import annotations
@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 from autowatch.llm.words import in_pieces
 from autowatch.session import new_run_dir
 
-#: Share of a page's prose that its container has to hold.
-_COVER = 0.8
-
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title|select)\b.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-z][^\s/>]*)([^>]*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""",
@@ -37,6 +34,8 @@ _BLOCKS = _CONTAINERS | frozenset(
     "html head p h1 h2 h3 h4 h5 h6 li dt dd tr th tbody thead tfoot caption pre hr address figcaption details summary fieldset legend".split())
 #: Elements without main text.
 _DROPPED = frozenset("nav aside footer form button menu dialog".split())
+#: Elements that hold the main text, where a page has them.
+_CORES = frozenset(("article", "main"))
 #: Words in class, id and role that mark menus, adverts, notices, comments and the like.
 _OTHER = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu "
@@ -75,7 +74,7 @@ def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
 def read_blocks(page: str) -> list[Block]:
     """The page's blocks of text, in order, without those in menus, adverts and other such elements."""
     out: list[Block] = []
-    stack = [_Element("", "", False)]
+    stack = [_Element("", "page", False)]
     parts: list[str] = []
     linked, link, head, at = 0, False, False, 0
 
@@ -118,26 +117,36 @@ def read_blocks(page: str) -> list[Block]:
     return out
 
 
+def _within(path: str, top: str) -> bool:
+    return path == top or path.startswith(top + ">")
+
+
 def own_path(blocks: list[Block]) -> str | None:
-    """The deepest path that holds most of a page's prose; link text does not count."""
-    total, prose = 0, {}
-    for block in blocks:
-        size = len(block.text) - block.linked
-        total += size
-        path = block.path
+    """The deepest path that holds all prose of the page, or of its article if most prose is there; link text does not count."""
+    main = [(b.path, len(b.text) - b.linked) for b in blocks if 2 * b.linked < len(b.text) and b.path]
+    sizes: dict[str, int] = {}
+    for path, size in main:
         while path:
-            prose[path] = prose.get(path, 0) + size
+            if path.rpartition(">")[2].partition(".")[0] in _CORES:
+                sizes[path] = sizes.get(path, 0) + size
             path = path.rpartition(">")[0]
-    held = [path for path, size in prose.items() if size >= _COVER * total > 0]
-    return max(held, key=lambda path: (path.count(">"), path), default=None)
+    total = sum(size for _, size in main)
+    article = max((path for path, size in sizes.items() if 2 * size > total), key=lambda path: path.count(">"), default=None)
+    paths = [path for path, _ in main if article is None or _within(path, article)]
+    if not paths:
+        return None
+    top = min(paths, key=len)
+    while top and not all(_within(path, top) for path in paths):
+        top = top.rpartition(">")[0]
+    return top or None
 
 
 def text_at(blocks: list[Block], path: str | None) -> str:
-    """The blocks at ``path`` or below it, one a line; at the page's own path if there are none."""
-    found = [b.text for b in blocks if path and (b.path == path or b.path.startswith(path + ">"))]
-    if not found and (own := own_path(blocks)) != path and own:
-        return text_at(blocks, own)
-    return "\n".join(found)
+    """The blocks at ``path`` or below it, one a line; at the page's own path if that is not within ``path``."""
+    own = own_path(blocks)
+    if own and not (path and _within(own, path)):
+        path = own
+    return "\n".join(b.text for b in blocks if path and _within(b.path, path))
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:

@@ -223,6 +223,21 @@ def test_main_text_without_the_rest(spark):
     assert got[4].text == "" and got[6].text == ""
 
 
+def page_text(page, path=None):
+    return web_text.text_at(web_text.read_blocks(page), path)
+
+
+def test_main_text_is_whole():
+    # Made-up pages with text beside the largest container.
+    long = "<p>" + "Body text. " * 40 + "</p>"
+    body = ("Body text. " * 40).strip()
+    parts = f'<h1>Title</h1><div class="lead">Lead</div><div class="body">{long}</div>'
+    page = f"<body><div>Site name</div><article>{parts}</article></body>"
+    assert page_text(page) == page_text(page, "page>body>article>div.body") == page_text(page, "page>body>article>div.lead") == f"Title\nLead\n{body}"
+    assert page_text(f"<body><div class=post><p>Before</p><ul><li>{long}</ul><p>After</p></div></body>") == f"Before\n{body}\nAfter"
+    assert page_text(f"<p>Before<div class=a>{long}</div><div class=b>After</div>") == f"Before\n{body}\nAfter"
+
+
 def test_toxic_texts_are_told_apart(spark):
     # Made-up words stand for insults: stems with changing endings.
     rng = np.random.default_rng(7)
