@@ -42,6 +42,9 @@ _OTHER = frozenset(
     "breadcrumb breadcrumbs sidebar complementary footer contentinfo cookie cookies consent gdpr notice notices alert popup "
     "modal overlay newsletter subscribe subscription signup login search share sharing social related recommended comment "
     "comments commentlist disqus respond replies reply pagination pager widget widgets toolbar masthead copyright".split())
+#: Words that leave a name's meaning as it is ("comment-list"), and first words that only tell of a layout ("no-comments").
+_PLAIN = frozenset("list area section block box item body text site".split())
+_LAYOUT = frozenset("no with without has have".split())
 
 
 class Block(NamedTuple):
@@ -55,26 +58,58 @@ class Block(NamedTuple):
 class _Element(NamedTuple):
     tag: str
     path: str
-    dropped: bool
+    #: The marked elements around it and itself, if marked, by number.
+    marks: tuple[int, ...]
+    #: The articles and main elements around it, by number.
+    cores: tuple[int, ...]
 
 
 def _names(pattern: re.Pattern, attributes: str) -> str:
     return " ".join("".join(m) for m in pattern.findall(attributes)) if "=" in attributes else ""
 
 
-def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
-    words = set(re.split(r"[^a-z]+", _names(_NAMES, attributes).lower()))
-    header = (tag == "header" or "header" in words and not words & {"entry", "article", "post"}) and not (
-        ">article" in parent.path or ">main" in parent.path)
+def _path(tag: str, attributes: str, parent: str) -> str:
     kind = ".".join(sorted(set(re.sub(r"\d+", "", _names(_CLASS, attributes)).split())))
-    return _Element(tag, f"{parent.path}>{tag}{'.' + kind if kind else ''}",
-                    parent.dropped or tag in _DROPPED or header or tag != "body" and bool(words & _OTHER))
+    return f"{parent}>{tag}{'.' + kind if kind else ''}"
+
+
+def _mark(tag: str, attributes: str, parent: str) -> bool | None:
+    """Whether an element is a menu, advert or the like (true), or may be one or a wrapper around it (false); else null."""
+    inside = ">article" in parent or ">main" in parent
+    if tag in _DROPPED or tag == "header" and not inside:
+        return tag != "form"
+    found = None
+    for name in _names(_NAMES, attributes).lower().split() if tag != "body" else ():
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        other = {w for w in words if w in _OTHER or w == "header" and not inside and not {"entry", "article", "post"} & set(words)}
+        if other and words[0] not in _LAYOUT:
+            found = found or other.issuperset(w for w in words if w not in _PLAIN)
+    return found
+
+
+def _wrappers(blocks: list[tuple[Block, _Element]], sure: list[bool], cores: list[tuple[int, ...]]) -> set[int]:
+    """The marked elements that are kept, as they hold the article or most of the page's prose."""
+    total, plain, marked, core = 0, 0, [0] * len(sure), [0] * len(cores)
+    for block, element in blocks:
+        size = len(block.text) - block.linked
+        plain += 0 if element.marks else size
+        total += 0 if any(sure[m] for m in element.marks) else size
+        for m in element.marks:
+            marked[m] += size
+        for c in element.cores[-1:]:
+            core[c] += size
+    kept = {m for m, size in enumerate(marked) if not sure[m] and 2 * size > total}
+    # An article among the comments or links to others is not the page's own while there is one elsewhere.
+    best = max(range(len(cores)), key=lambda c: (core[c] > 0 and not any(sure[m] for m in cores[c]), core[c]), default=None)
+    return kept.union(cores[best]) if best is not None and core[best] > plain else kept
 
 
 def read_blocks(page: str) -> list[Block]:
     """The page's blocks of text, in order, without those in menus, adverts and other such elements."""
-    out: list[Block] = []
-    stack = [_Element("", "page", False)]
+    out: list[tuple[Block, _Element]] = []
+    stack = [_Element("", "page", (), ())]
+    sure: list[bool] = []
+    cores: list[tuple[int, ...]] = []
     parts: list[str] = []
     linked, link, head, at = 0, False, False, 0
 
@@ -83,17 +118,28 @@ def read_blocks(page: str) -> list[Block]:
         if parts:
             text = " ".join("".join(parts).split())
             if text:
-                out.append(Block(text, stack[-1].path, min(linked, len(text))))
+                out.append((Block(text, stack[-1].path, min(linked, len(text))), stack[-1]))
             parts.clear()
         linked = 0
 
     def add(raw: str) -> None:
         nonlocal linked
-        if raw and not head and not stack[-1].dropped:
+        if raw and not head:
             text = html.unescape(raw) if "&" in raw else raw
             parts.append(text)
             linked += len(text) if link else 0
 
+    def opened(tag: str, attributes: str) -> _Element:
+        above = stack[-1]
+        mark, marks, around = _mark(tag, attributes, above.path), above.marks, above.cores
+        if mark is not None:
+            marks += (len(sure),)
+            sure.append(mark)
+        elif tag in _CORES:
+            around += (len(cores),)
+            cores.append(marks)
+        return _Element(tag, _path(tag, attributes, above.path), marks, around)
+
     for m in _MARKUP.finditer(page):
         add(page[at:m.start()])
         at = m.end()
@@ -108,13 +154,14 @@ def read_blocks(page: str) -> list[Block]:
             head = tag == "head" and not closes or head and tag == "html"
             if tag in _CONTAINERS:
                 if not closes:
-                    stack.append(_opened(tag, m[4] or m[7] or "", stack[-1]))
+                    stack.append(opened(tag, m[4] or m[7] or ""))
                 elif any(e.tag == tag for e in stack):
                     while stack.pop().tag != tag:
                         pass
     add(page[at:])
     end_block()
-    return out
+    kept = _wrappers(out, sure, cores) if sure else set()
+    return [block for block, element in out if kept.issuperset(element.marks)]
 
 
 def _within(path: str, top: str) -> bool:

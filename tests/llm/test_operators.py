@@ -238,6 +238,19 @@ def test_main_text_is_whole():
     assert page_text(f"<p>Before<div class=a>{long}</div><div class=b>After</div>") == f"Before\n{body}\nAfter"
 
 
+def test_wrappers_keep_their_article():
+    # Made-up pages whose wrappers are named after what stands beside the article.
+    long = "<p>" + "Body text. " * 40 + "</p>"
+    body = ("Body text. " * 40).strip()
+    parts = f'<h1>Title</h1><div class="lead">Lead</div><div class="body">{long}</div>'
+    comments = '<div id="comments" class="comments-area"><article class="comment-body">' + long * 3 + "</article></div>"
+    for name in ("content-sidebar-wrap", "with-sidebar", "no-comments", "has-header"):
+        for tag in ("article", "main", "div"):
+            page = f'<body><div class="{name}"><{tag}>{parts}</{tag}><div class="sidebar">Ads</div></div>{comments}</body>'
+            assert page_text(page) == f"Title\nLead\n{body}"
+    assert page_text(f"<body><form id=page><div>{long}</div><div class=site-footer>end</div></form></body>") == body
+
+
 def test_toxic_texts_are_told_apart(spark):
     # Made-up words stand for insults: stems with changing endings.
     rng = np.random.default_rng(7)
