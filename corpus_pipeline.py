@@ -22,9 +22,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
-    groups = near_duplicates.group_near_duplicates(docs, shingle=5, similarity=0.8)
-    return docs.join(groups.filter("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group that shares four fifths of its five-word shingles: the one with the smallest id.
+
+    Rows are told apart by their place in the stored table, as ids may be repeated or missing.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = near_duplicates.group_near_duplicates(rows, key="_row", shingle=5, similarity=0.8).select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))
+    kept = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first"))
+                .select(F.col("first._row").alias("_row")))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -334,3 +334,17 @@ def test_corpus_pipeline_keeps_columns(spark, tmp_path):
         stage(spark, docs, root).write.parquet(f"{tmp_path}/{name}")
         docs = spark.read.parquet(f"{tmp_path}/{name}")
     assert docs.count() > 0 and docs.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 1024
+
+
+def test_one_copy_stays_whole_without_usable_ids(spark, tmp_path):
+    import corpus_pipeline
+
+    # Made-up documents, each stored several times: under one id, without an id, and both.
+    a, b, c, d = (words(80, 900 + i, 10**6) for i in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, b), (None, c), (5, c), (4, c), (4, c), (1, d), (None, None)]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long")
+    docs.repartition(3).write.parquet(f"{tmp_path}/docs")
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
+    kept.write.parquet(f"{tmp_path}/kept")
+    left = corpus_pipeline.cut_repeats(spark, spark.read.parquet(f"{tmp_path}/kept"), "").collect()
+    assert Counter((r.doc_id, r.text or "") for r in left) == Counter([(1, a), (None, b), (4, c), (1, d), (None, "")])
