@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autowatch.llm import bpe, fingerprints, language_model, near_duplicates, packing, substrings, toxicity, vectors, warc, web_text
+from autowatch.llm import (bpe, fingerprints, language_model, licenses, near_duplicates, packing, substrings, toxicity, vectors,
+                           warc, web_text)
 from autowatch.llm.tokens import tokenizer_file
 from autowatch.session import new_run_dir, work_dir
 
@@ -112,3 +113,14 @@ def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     scored = language_model.score(_table(spark, root, "documents"), _remainder("doc_id", 7) != 2)
     return scored.select("doc_id", (_remainder("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Licences named in each document or known by the wording of their notices."""
+    found = licenses.label_documents(_table(spark, root, "documents"))
+    places, starts = F.col("places"), F.col("places.start")
+    return found.select(
+        "doc_id", "n_words", F.size(places).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(places["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), "score")
