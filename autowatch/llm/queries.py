@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autowatch.llm import (bpe, fingerprints, language_model, licenses, near_duplicates, packing, substrings, toxicity, vectors,
-                           warc, web_text)
+from autowatch.llm import (bpe, fingerprints, language_model, lexical_search, licenses, near_duplicates, packing, substrings,
+                           toxicity, vectors, warc, web_text)
 from autowatch.llm.tokens import tokenizer_file
 from autowatch.session import new_run_dir, work_dir
 
@@ -124,3 +124,8 @@ def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
         F.array_max(starts).alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct(places["label"])), ",").alias("base_labels"),
         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

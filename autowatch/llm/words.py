@@ -18,6 +18,8 @@ import pyarrow as pa
 SPACES = b" \t\n\v\f\r"
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
+#: Bytes between terms, where only letters, digits and characters beyond ASCII belong to one.
+BETWEEN_TERMS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -79,15 +81,16 @@ class Words:
     """The words of a batch of texts.
 
     ``starts`` and ``ends`` are byte positions, ``bounds[i]:bounds[i + 1]`` the
-    words of text ``i`` and ``hashes`` one 64-bit value per word.
+    words of text ``i`` and ``hashes`` one 64-bit value per word.  ``between``
+    marks the bytes that belong to no word.
     """
 
-    def __init__(self, column: pa.Array | pa.ChunkedArray, lower: bool = False):
+    def __init__(self, column: pa.Array | pa.ChunkedArray, lower: bool = False, between: np.ndarray = _IS_SPACE):
         self.data, self.offsets = text_bytes(column)
         if lower:
             self.data = _LOWER[self.data]
         data, offsets = self.data, self.offsets
-        solid = ~_IS_SPACE[data]
+        solid = ~between[data]
         first = solid.copy()
         first[1:] &= ~solid[:-1]
         last = solid.copy()
