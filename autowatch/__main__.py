@@ -13,12 +13,12 @@ import argparse
 import datetime as dt
 import inspect
 
-from autowatch.plans import (analytics, daily, exports, investigations, learn, rates, refresh,
-                             responses, stores, trackers)
+from autowatch.plans import (analytics, catalog_lists, daily, exports, history, investigations, learn, live, rates,
+                             refresh, responses, risk, stores, trackers)
 from autowatch.streaming import jobs as streams
 
-MODULES = (rates, stores, trackers, responses, refresh, exports, investigations, analytics,
-           learn, daily, streams)
+MODULES = (rates, stores, trackers, responses, refresh, history, catalog_lists, exports, investigations, analytics,
+           risk, learn, daily, live, streams)
 
 
 def jobs() -> dict:

@@ -8,6 +8,8 @@ buffers) are bounded by the number of distinct values, not by rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -197,6 +199,14 @@ def model_year_check(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return u.groupBy("table_name", "year_class").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def invalid_year_rows(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Rows whose model year is no year: table name, the year as it stands and the row as JSON."""
+    return reduce(DataFrame.unionByName, (
+        df.filter(year_class(col) == "invalid").select(
+            F.lit(name).alias("table_name"), F.col(col).alias("model_year"), F.to_json(F.struct("*")).alias("row"))
+        for name, (df, col) in tables.items()))
+
+
 def models_without_complaints(car_models: DataFrame, complaints: DataFrame) -> DataFrame:
     v = car_models.dropna(subset=["modelYear", "make", "model"])
     # Distinct vehicles first: combined map-side, so the anti-join shuffles

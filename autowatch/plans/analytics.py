@@ -9,6 +9,8 @@ from autowatch.operators import dedup
 from autowatch.plans.exports import car_models_export_rows
 from autowatch.plans.oracle import (LATEST_RATINGS_SQL, SURVIVING_COMPLAINTS_SQL,
                                     recalls_survivors_sql)
+from autowatch.session import new_run_dir
+from autowatch.sources.store import Store
 from autowatch.sources.tables import read_table
 
 
@@ -76,13 +78,16 @@ def recall_campaign_summary(spark: SparkSession, root: str) -> DataFrame:
     return A.recall_campaign_summary(read_table(spark, root, "recalls"))
 
 
-def model_year_check(spark: SparkSession, root: str) -> DataFrame:
-    return A.model_year_check({
+def model_year_check(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Model years per table and kind; rows with an invalid one are set aside in the store's ``invalid_years``."""
+    tables = {
         "complaints": (read_table(spark, root, "complaints"), "modelYear"),
         "recalls": (read_table(spark, root, "recalls"), "ModelYear"),
         "vehicle_catalog": (read_table(spark, root, "vehicle_catalog"), "modelYear"),
         "fetch_tracker": (read_table(spark, root, "fetch_tracker"), "modelYear"),
-    })
+    }
+    Store(spark, store or new_run_dir(spark, "quarantine")).replace("invalid_years", A.invalid_year_rows(tables))
+    return A.model_year_check(tables)
 
 
 def rating_changes(spark: SparkSession, root: str) -> DataFrame:

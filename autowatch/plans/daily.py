@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autowatch.functions.columns import percent_encode
+from autowatch.functions.columns import percent_encode, utc_instant
 from autowatch.operators import metrics, tracking
 from autowatch.plans import catalog_lists, exports, refresh
 from autowatch.plans.investigations import load_investigations_from
@@ -99,18 +99,21 @@ def _requests(keys: DataFrame, endpoint: str, run_id: str) -> DataFrame:
                        request_url(endpoint).alias("url"))
 
 
-def replay_fetch(requests: DataFrame, landed: DataFrame, retries: int = 3) -> DataFrame:
+def replay_fetch(requests: DataFrame, landed: DataFrame, as_of: dt.datetime, retries: int = 3,
+                 own_time: bool = False) -> DataFrame:
     """Answer each request by the latest landed reply of its key.
 
     A key without a recorded status is a request that failed ``retries`` times.
+    Replies count as fetched at ``as_of`` or, with ``own_time``, when they were
+    recorded, so that facts in them never replace newer ones.
     """
     answered = attach_recorded(requests, landed, ["endpoint"] + REQUEST_KEYS)
-    failed = F.col("_rec_status").isNull()
+    failed, now = F.col("_rec_status").isNull(), utc_instant(as_of)
     return answered.select(
         "response_id", "endpoint", *REQUEST_KEYS, "url", F.col("_rec_status").alias("status"),
         F.when(failed, retries).otherwise(1).alias("attempts"), F.when(~failed, F.col("_rec_body")).alias("body"),
         F.when(failed, F.coalesce("_rec_error", F.lit("no reply recorded"))).alias("error"),
-        F.current_timestamp().alias("fetched_at"))
+        (F.coalesce("_rec_fetched_at", now) if own_time else now).alias("fetched_at"))
 
 
 def land(store: Store, run_id: str, endpoint: str, responses: DataFrame) -> DataFrame:
@@ -124,7 +127,7 @@ def fetch_by_key(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS
     store, run = Store(spark, new_run_dir(spark, "store")), refresh.run_id_for(as_of)
     ft, landed = read_table(spark, root, "fetch_tracker"), read_table(spark, root, "api_responses")
     return land(store, run, "complaints",
-                replay_fetch(due_requests(ft, "complaints", as_of, run), landed))
+                replay_fetch(due_requests(ft, "complaints", as_of, run), landed, as_of))
 
 
 def discover_lists_run(store: Store, run_id: str, as_of: dt.datetime, catalog: DataFrame,
@@ -134,7 +137,7 @@ def discover_lists_run(store: Store, run_id: str, as_of: dt.datetime, catalog: D
                                   for c in REQUEST_KEYS if c not in landed.columns])
 
     def fetched(endpoint: str, keys: DataFrame) -> DataFrame:
-        return land(store, run_id, endpoint, replay_fetch(_requests(keys, endpoint, run_id), landed))
+        return land(store, run_id, endpoint, replay_fetch(_requests(keys, endpoint, run_id), landed, as_of))
 
     feeds = {"complaints": "complaint", "recalls": "recall", "ratings": "rating"}
     once = store.spark.range(1)
@@ -148,7 +151,7 @@ def discover_lists_run(store: Store, run_id: str, as_of: dt.datetime, catalog: D
     catalog_lists.refresh_rating_models_run(store, run_id, catalog, makes["ratings"], fetch_tracker)
     trackers = refresh.current_trackers(store, fetch_tracker, [catalog_lists.RATING_MAKES])
     models = land(store, run_id, "rating_models",
-                  replay_fetch(due_requests(trackers, "rating_models", as_of, run_id), landed))
+                  replay_fetch(due_requests(trackers, "rating_models", as_of, run_id), landed, as_of))
     catalog_lists.refresh_rating_models_run(store, run_id, catalog, models, fetch_tracker, stage="rating_variants")
 
 
@@ -160,7 +163,7 @@ def discover_catalog_run(store: Store, run_id: str, as_of: dt.datetime, catalog:
     trackers = refresh.current_trackers(store, fetch_tracker, ENDPOINT_TRACKER.values())
     for endpoint in ("complaint_models", "recall_models", "rating_variants"):
         reqs = due_requests(trackers, endpoint, as_of, run_id)
-        got.append(land(store, run_id, endpoint, replay_fetch(reqs, landed)))
+        got.append(land(store, run_id, endpoint, replay_fetch(reqs, landed, as_of)))
     fresh = got[0].unionByName(got[1]).unionByName(got[2])
     cat = refresh.refresh_catalog_run(store, run_id, catalog, fresh, fetch_tracker)
     for endpoint, keys in (("complaint_models", ["modelYear", "make"]),
@@ -197,16 +200,16 @@ def daily_refresh_run(spark: SparkSession, root: str, store: Store, out_dir: str
                                t["catalog_responses"])
     # Keys registered just now are due, and keys stamped by earlier runs are not.
     trackers = refresh.current_trackers(store, t["fetch_tracker"], ENDPOINT_TRACKER.values())
-    fetched = {e: land(store, run, e, replay_fetch(due_requests(trackers, e, as_of, run),
-                                                   landed))
+    fetched = {e: land(store, run, e, replay_fetch(due_requests(trackers, e, as_of, run), landed, as_of,
+                                                   own_time=e != "ratings"))
                for e in ("complaints", "ratings", "recalls")}
     complaints = refresh.refresh_complaints_run(store, run, t["complaints"], fetched["complaints"],
-                                                t["fetch_tracker"])
+                                                t["fetch_tracker"], stamp_at=as_of)
     store.commit("car_sales", metrics.complaint_rate(complaints, t["parent_sales"]), run)
     ratings = refresh.refresh_ratings_run(store, run, as_of, t["ratings"], fetched["ratings"],
                                           t["fetch_tracker"])
     recalls = refresh.refresh_recalls_run(store, run, t["recalls"], fetched["recalls"],
-                                          t["fetch_tracker"])
+                                          t["fetch_tracker"], stamp_at=as_of)
     store.commit("investigations", load_investigations_from(t["investigation_lines"],
                                                             t["dictionary_docs"]), run)
     outputs = {

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from autowatch.operators import metrics
+from autowatch.operators import metrics, spellings
 from autowatch.plans.oracle import SURVIVING_COMPLAINTS_SQL
 from autowatch.session import new_run_dir
+from autowatch.sources.csv import read_sales_csv
+from autowatch.sources.store import Store
 from autowatch.sources.tables import read_table
 
 
@@ -14,17 +19,23 @@ def _inputs(spark: SparkSession, root: str):
     return read_table(spark, root, "complaints"), read_table(spark, root, "parent_sales")
 
 
-def complaint_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Build the car_sales table and replace the stored copy with it.
+def complaint_rate(spark: SparkSession, root: str, store: str | None = None, sales: str | None = None) -> DataFrame:
+    """Build the car_sales table, make it the current one in the store and return what was stored.
 
-    The result is written as a fresh folder (it is derived from complaints
-    and sales, never from itself) and read back, so callers see exactly what
-    was stored.
+    ``sales`` is a CSV file of units sold per parent company, which then counts
+    instead of the stored table.
     """
-    out = metrics.complaint_rate(*_inputs(spark, root))
-    path = f"{new_run_dir(spark, 'car_sales')}/car_sales.parquet"
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.schema(out.schema).parquet(path)
+    complaints, stored_sales = _inputs(spark, root)
+    built = metrics.complaint_rate(complaints, read_sales_csv(spark, sales) if sales else stored_sales)
+    return Store(spark, store or new_run_dir(spark, "store")).replace("car_sales", built)
+
+
+def make_alias_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Spellings of makes that probably mean the same make, with how often each is used."""
+    uses = [read_table(spark, root, name).select(F.col(column).alias("make")) for name, column in (
+        ("complaints", "make"), ("recalls", "Make"), ("ratings", "Make"), ("vehicle_catalog", "make"))]
+    uses.append(metrics.sales_members(read_table(spark, root, "parent_sales")).select(F.col("member").alias("make")))
+    return spellings.alias_candidates(reduce(DataFrame.unionByName, uses))
 
 
 def complaint_rate_distinct(spark: SparkSession, root: str) -> DataFrame:

@@ -62,30 +62,42 @@ def _merge(store: Store, table: str, stored: DataFrame, parsed: DataFrame, keys:
     return survivor(stored.unionByName(parsed))
 
 
+def merge_complaints(store: Store, run_id: str, complaints: DataFrame, records: DataFrame) -> None:
+    """Commit the complaint store with ``records`` merged in; ``complaints`` are its rows if it is new."""
+    cols = COMPLAINT_COLUMNS + ["fetched_at"]
+    stored = store.read("complaints", COMPLAINT_SCHEMA, fallback=complaints).select(*cols)
+    store.commit("complaints", _merge(store, "complaints", stored, records.select(*cols), ["odiNumber"],
+                                      dedup.dedup_complaints), run_id)
+
+
 def refresh_complaints_run(store: Store, run_id: str, complaints: DataFrame,
                            responses: DataFrame, fetch_tracker: DataFrame,
-                           stop_after_facts: bool = False, stamp_failures: bool = False) -> DataFrame:
+                           stop_after_facts: bool = False, stamp_failures: bool = False,
+                           stamp_at: dt.datetime | None = None, numbered_only: bool = False) -> DataFrame:
     """Merge complaint responses into the complaint store; stamp the tracker.
 
     Failed fetches leave their keys due unless ``stamp_failures`` is set.
+    Answered keys are stamped with their reply's time, or with ``stamp_at``
+    where recorded replies answer a later run.  With ``numbered_only``, records
+    without a complaint number are left out.
     """
-    cols = COMPLAINT_COLUMNS + ["fetched_at"]
-    stored = store.read("complaints", COMPLAINT_SCHEMA, fallback=complaints).select(*cols)
-    parsed = complaint_records(responses).select(*cols)
-    merged = _merge(store, "complaints", stored, parsed, ["odiNumber"], dedup.dedup_complaints)
-    store.commit("complaints", merged, run_id)
+    parsed = complaint_records(responses)
+    if numbered_only:
+        parsed = parsed.filter(F.col("odiNumber").isNotNull())
+    merge_complaints(store, run_id, complaints, parsed)
     if stop_after_facts:
         raise Interrupted("stopped after writing complaints")
     name = "complaints_download_tracker"
     stamped = tracking.record_fetch(_tracker(store, fetch_tracker, name),
-                                    counting_fetches(responses, "complaints", stamp_failures),
+                                    counting_fetches(responses, "complaints", stamp_failures, stamp_at),
                                     VEHICLE_KEY)
     store.commit(f"trackers/{name}", stamped, run_id, "stamped")
     return store.read("complaints", COMPLAINT_SCHEMA)
 
 
 def refresh_recalls_run(store: Store, run_id: str, recalls: DataFrame, responses: DataFrame,
-                        fetch_tracker: DataFrame, stamp_failures: bool = False) -> DataFrame:
+                        fetch_tracker: DataFrame, stamp_failures: bool = False,
+                        stamp_at: dt.datetime | None = None) -> DataFrame:
     """Merge recall responses into the recall store; stamp the tracker.
 
     Only the 14 recall columns (plus the fetch time) are stored; the raw
@@ -98,7 +110,7 @@ def refresh_recalls_run(store: Store, run_id: str, recalls: DataFrame, responses
     store.commit("recalls", merged, run_id)
     name = "recalls_download_tracker"
     stamped = tracking.record_fetch(_tracker(store, fetch_tracker, name),
-                                    counting_fetches(responses, "recalls", stamp_failures),
+                                    counting_fetches(responses, "recalls", stamp_failures, stamp_at),
                                     VEHICLE_KEY)
     store.commit(f"trackers/{name}", stamped, run_id, "stamped")
     return store.read("recalls", RECALL_SCHEMA)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from autowatch.functions.columns import percent_encode, utc_instant
 from autowatch.operators import tracking
-from autowatch.sources.responses import classify
+from autowatch.sources.responses import classify, envelope
 from autowatch.sources.tables import read_table
 
 # The run date the stored tables were taken at (UTC); jobs accept another.
@@ -75,14 +75,18 @@ def register_keys(spark: SparkSession, root: str) -> DataFrame:
                                   ["modelYear", "make", "model"], never_fetched())
 
 
-def counting_fetches(responses: DataFrame, endpoint: str, stamp_failures: bool = False) -> DataFrame:
+def counting_fetches(responses: DataFrame, endpoint: str, stamp_failures: bool = False,
+                     stamp_at: dt.datetime | None = None) -> DataFrame:
     """Responses that stamp a tracker: a 200 with a JSON body, or a 400.
 
     A failed fetch (no reply, 5xx, invalid JSON) leaves its key due.
     ``stamp_failures=True`` stamps those too, with zero records, which
     reproduces the behaviour of the original single-machine refresh.
+    With ``stamp_at``, all count as fetched then.
     """
     c = classify(responses.filter(F.col("endpoint") == endpoint))
+    if stamp_at is not None:
+        c = c.withColumn("fetched_at", utc_instant(stamp_at))
     if stamp_failures:
         return c
     return c.filter(F.col("outcome").isin("ok", "no_field") | (F.col("status") == 400))
@@ -97,13 +101,12 @@ def record_fetch(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_fetches(responses: DataFrame) -> DataFrame:
     """Counting rating responses with the rated flag of their first record."""
-    first = F.try_variant_get(F.try_parse_json("body"), "$.Results[0]", "variant")
-    overall = F.try_variant_get(F.try_parse_json("body"), "$.Results[0].OverallRating", "string")
     c = classify(responses.filter(F.col("endpoint") == "ratings"))
     c = c.filter(F.col("outcome").isin("ok", "no_field"))
+    first = F.get(F.get(envelope("Results"), F.lit(0))["Results"], F.lit(0))
+    overall = F.from_json(first, "OverallRating string")["OverallRating"]
     return c.select("VehicleId", "fetched_at", "response_id",
-                    (first.isNotNull() & ~overall.eqNullSafe("Not Rated"))
-                    .alias("first_rated"))
+                    ((F.col("records") > 0) & ~overall.eqNullSafe("Not Rated")).alias("first_rated"))
 
 
 def record_rating(spark: SparkSession, root: str) -> DataFrame:

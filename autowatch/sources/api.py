@@ -16,7 +16,7 @@ import datetime as dt
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -71,7 +71,7 @@ def _fetch_partition(transport: Transport, retries: int, timeout: float, pause:
 
 def fetch_by_key(requests: DataFrame, transport: Transport = http_get, retries: int = 3,
                  timeout: float = 30.0, requests_per_second: float = 1.0,
-                 partitions: int = 1, retry_pause: float = 5.0,
+                 partitions: int = 1, retry_pause: float = 5.0, carry: Sequence[str] = (),
                  clock=lambda: dt.datetime.now(dt.timezone.utc)) -> DataFrame:
     """One response row per request row.
 
@@ -81,7 +81,8 @@ def fetch_by_key(requests: DataFrame, transport: Transport = http_get, retries:
     ``requests`` holds the response table's key columns: response_id,
     endpoint, modelYear, make, model, VehicleId and url.  ``partitions``
     bounds the parallelism, and so the request rate, independently of the
-    data's partitioning.
+    data's partitioning.  ``carry`` names further columns that the transport
+    sees and the result leaves out.
     """
     from autowatch.session import ship_package
     ship_package(requests.sparkSession)
@@ -90,7 +91,7 @@ def fetch_by_key(requests: DataFrame, transport: Transport = http_get, retries:
                               for c, t in (("response_id", "bigint"), ("endpoint", "string"),
                                            ("modelYear", "string"), ("make", "string"),
                                            ("model", "string"), ("VehicleId", "bigint"),
-                                           ("url", "string"))])
+                                           ("url", "string"))], *carry)
     return keyed.repartition(partitions).mapInPandas(
         _fetch_partition(transport, retries, timeout, pause, retry_pause, clock), RESPONSE_SCHEMA)
 
@@ -98,7 +99,7 @@ def fetch_by_key(requests: DataFrame, transport: Transport = http_get, retries:
 def attach_recorded(requests: DataFrame, landed: DataFrame, keys: list[str]) -> DataFrame:
     """Carry the latest landed reply for each request's key onto the request.
 
-    The reply's columns are ``_rec_status``, ``_rec_body`` and ``_rec_error``.
+    The reply's columns are ``_rec_status``, ``_rec_body``, ``_rec_error`` and ``_rec_fetched_at``.
     """
     from autowatch.functions.columns import desc
     from autowatch.operators.dedup import keep_first
@@ -106,7 +107,7 @@ def attach_recorded(requests: DataFrame, landed: DataFrame, keys: list[str]) ->
                         keys, [desc("fetched_at"), desc("response_id")])
     rec = latest.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
                         F.col("status").alias("_rec_status"), F.col("body").alias("_rec_body"),
-                        F.col("error").alias("_rec_error"))
+                        F.col("error").alias("_rec_error"), F.col("fetched_at").alias("_rec_fetched_at"))
     # Unused key parts are null on both sides (a rating request has no
     # model), so keys match null-safely.
     cond = [requests[k].eqNullSafe(rec[f"_rk_{k}"]) for k in keys]

@@ -47,6 +47,24 @@ class Store:
         v = self.versions(table)
         return f"{self.base}/{table}/{v[-1]}" if v else None
 
+    def of_run(self, table: str, run_id: str) -> list[str]:
+        """Paths of all snapshots that one run committed, oldest first."""
+        return [f"{self.base}/{table}/{d}" for d in self.versions(table) if d.partition(".")[2].startswith(f"{run_id}.")]
+
+    def replace(self, table: str, df: DataFrame) -> DataFrame:
+        """Make ``df`` the table's current snapshot and read it back; earlier ones stay."""
+        run = self.start(table)
+        path = self.commit(table, df, run)
+        self.finish(run)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def around(self, table: str, run_id: str) -> tuple[str | None, str]:
+        """Paths of the version before a run's first one (null if there is none), and of its last one."""
+        found = self.versions(table)
+        own = [i for i, d in enumerate(found) if d.partition(".")[2].startswith(f"{run_id}.")]
+        before = f"{self.base}/{table}/{found[own[0] - 1]}" if own[0] else None
+        return before, f"{self.base}/{table}/{found[own[-1]]}"
+
     def read(self, table: str, schema=None, fallback: DataFrame | None = None) -> DataFrame:
         """The current snapshot, or ``fallback`` when the table has none yet."""
         p = self.latest(table)

@@ -7,12 +7,10 @@ checkpoint.
 
 Two sink patterns are used:
 
-* ``foreachBatch`` into per-batch folders ``<sink>/batch=<id>``.  A replayed
-  batch rewrites only its own folder, so replays never double rows.  Facts
-  are written before tracker stamps within a batch, and the current store is
-  the survivor rule applied over the starting store plus all batch folders
-  (an append log, compacted by the batch dedup job), so a batch costs what
-  it holds, not what the store holds.
+* ``foreachBatch`` into per-batch folders ``<sink>/batch=<id>`` or versions of
+  a store.  A replayed batch rewrites only its own folder or keeps the version
+  that it committed, so replays never double rows.  Facts are written before
+  tracker stamps within a batch.
 * streaming aggregations (running totals, first sightings) whose state lives
   in the RocksDB state store under the checkpoint, emitted in update mode.
 
@@ -27,11 +25,13 @@ from pyspark.sql import functions as F
 
 from autowatch.functions.columns import desc, utc_date
 from autowatch.operators import dedup, tracking
+from autowatch.plans.refresh import merge_complaints
 from autowatch.plans.responses import complaint_records
 from autowatch.plans.trackers import COMPLAINT_TRACKER_COLUMNS, complaint_tracker, counting_fetches
-from autowatch.schemas import COMPLAINT_COLUMNS, COMPLAINT_SCHEMA, RESPONSE_SCHEMA, TABLE_SCHEMAS
+from autowatch.schemas import COMPLAINT_SCHEMA, RESPONSE_SCHEMA, TABLE_SCHEMAS
 from autowatch.session import new_run_dir
 from autowatch.sources.responses import classify
+from autowatch.sources.store import Store
 from autowatch.sources.tables import filesystem, path_exists, read_table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -81,27 +81,29 @@ def _read_log(spark: SparkSession, sink: str, schema) -> DataFrame:
 STAMP_SCHEMA = "modelYear string, make string, model string, fetched_at timestamp, response_id bigint, records int"
 
 
-def merge_complaints_stream(responses: DataFrame, work: str) -> None:
-    """Land parsed complaint records, then the tracker stamps, per batch."""
-    facts, stamps = f"{work}/complaint_log", f"{work}/stamp_log"
+def _write_stamps(batch: DataFrame, batch_id: int, work: str) -> None:
+    latest = tracking.latest_counting(counting_fetches(batch, "complaints"), VEHICLE_KEY)
+    latest.write.mode("overwrite").parquet(batch_folder(f"{work}/stamp_log", batch_id))
 
+
+def merge_complaints_stream(responses: DataFrame, store: Store, complaints: DataFrame) -> None:
+    """Commit a version of the complaint store per batch, then the batch's tracker stamps.
+
+    Started again, the stream goes on after the last batch that it finished; a
+    batch that was stopped in between keeps the version that it committed.
+    """
     def each(batch: DataFrame, batch_id: int) -> None:
-        recs = complaint_records(batch).select(*COMPLAINT_COLUMNS, "fetched_at")
-        recs.write.mode("overwrite").parquet(batch_folder(facts, batch_id))
-        latest = tracking.latest_counting(counting_fetches(batch, "complaints"), VEHICLE_KEY)
-        latest.write.mode("overwrite").parquet(batch_folder(stamps, batch_id))
+        merge_complaints(store, f"batch{batch_id:012d}", complaints, complaint_records(batch))
+        _write_stamps(batch, batch_id, store.base)
 
-    run_available(responses.sparkSession, responses.writeStream.foreachBatch(each),
-                  f"{work}/checkpoint")
+    run_available(responses.sparkSession, responses.writeStream.foreachBatch(each), f"{store.base}/checkpoint")
 
 
-def stream_merge_complaints(spark: SparkSession, root: str) -> DataFrame:
-    """The complaint store after merging every streamed complaint response."""
-    work = new_run_dir(spark, "stream-complaints")
-    merge_complaints_stream(table_stream(spark, root, "api_responses"), work)
-    log = _read_log(spark, f"{work}/complaint_log", COMPLAINT_SCHEMA)
-    stored = read_table(spark, root, "complaints").select(*COMPLAINT_COLUMNS, "fetched_at")
-    return dedup.dedup_complaints(stored.unionByName(log.select(*COMPLAINT_COLUMNS, "fetched_at")))
+def stream_merge_complaints(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The complaint store after merging every complaint response streamed since the store's last run."""
+    kept = Store(spark, store or new_run_dir(spark, "stream-complaints"))
+    merge_complaints_stream(table_stream(spark, root, "api_responses"), kept, read_table(spark, root, "complaints"))
+    return kept.read("complaints", COMPLAINT_SCHEMA)
 
 
 def stream_tracker_updates(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +113,8 @@ def stream_tracker_updates(spark: SparkSession, root: str) -> DataFrame:
     the latest over all batches, ties to the greatest response_id.
     """
     work = new_run_dir(spark, "stream-tracker")
-    merge_complaints_stream(table_stream(spark, root, "api_responses"), work)
+    responses = table_stream(spark, root, "api_responses")
+    run_available(spark, responses.writeStream.foreachBatch(lambda batch, i: _write_stamps(batch, i, work)), f"{work}/checkpoint")
     stamps = _read_log(spark, f"{work}/stamp_log", STAMP_SCHEMA)
     tracker = complaint_tracker(read_table(spark, root, "fetch_tracker"))
     latest = dedup.keep_first(stamps.select(*VEHICLE_KEY, "fetched_at", "response_id", "records"),

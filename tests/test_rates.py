@@ -59,12 +59,15 @@ def test_rate_edge_rows(spark):
     assert [(r.pos, r.member) for r in members.orderBy("pos").collect()] == [(1, " A"), (2, ""), (3, "A")]
 
 
-def test_complaint_rate_replaces_the_car_sales_table(spark, small):
-    from autowatch.session import work_dir
-    out = rates.complaint_rate(spark, small)
-    files = out.inputFiles()
-    assert files and all("car_sales.parquet" in f for f in files)
-    assert all(work_dir(spark) in f for f in files)
+def test_complaint_rate_replaces_the_car_sales_table(spark, small, tmp_path):
+    from autowatch.sources.store import Store
+    store = Store(spark, str(tmp_path / "store"))
+    out = rates.complaint_rate(spark, small, store.base)
+    # Made-up sales of one parent, from a file; the table of the first run stays as a version.
+    (tmp_path / "sales.csv").write_text('Automaker,Umbrella,Year,Sold Autos,Status,World Rank\n"TESLA,",T,2020,1000,x,1\n')
+    other = rates.complaint_rate(spark, small, store.base, str(tmp_path / "sales.csv"))
+    assert {r.parent for r in store.read("car_sales").collect()} == {r.parent for r in other.collect()} == {"T"}
+    assert len(store.versions("car_sales")) == 2
     assert out.count() == metrics.complaint_rate(
         spark.read.parquet(f"{small}/complaints.parquet"),
         spark.read.parquet(f"{small}/parent_sales.parquet")).count()

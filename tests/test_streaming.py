@@ -38,21 +38,19 @@ def test_streams_equal_batch_results(spark, medium, split_root, which):
 
 
 def test_merge_stream_restarts_from_its_checkpoint(spark, medium, tmp_path):
-    from autowatch.operators import dedup
-    from autowatch.schemas import COMPLAINT_COLUMNS, COMPLAINT_SCHEMA
+    from autowatch.sources.store import Store
     from autowatch.sources.tables import read_table
     src = str(tmp_path / "landing" / "api_responses.parquet")
     responses = read_table(spark, medium, "api_responses").repartition(4)
     parts = responses.randomSplit([0.5, 0.5], seed=7)
     parts[0].write.parquet(src)
-    work = str(tmp_path / "work")
-    jobs.merge_complaints_stream(jobs.table_stream(spark, str(tmp_path / "landing"), "api_responses"), work)
-    first = {d for d in os.listdir(f"{work}/complaint_log") if d.startswith("batch=")}
+    store, complaints = Store(spark, str(tmp_path / "work")), read_table(spark, medium, "complaints")
+    jobs.merge_complaints_stream(jobs.table_stream(spark, str(tmp_path / "landing"), "api_responses"), store, complaints)
+    first = store.versions("complaints")
     parts[1].write.mode("append").parquet(src)
-    jobs.merge_complaints_stream(jobs.table_stream(spark, str(tmp_path / "landing"), "api_responses"), work)
-    after = {d for d in os.listdir(f"{work}/complaint_log") if d.startswith("batch=")}
-    assert first < after
-    log = spark.read.schema(COMPLAINT_SCHEMA).parquet(f"{work}/complaint_log")
-    stored = read_table(spark, medium, "complaints").select(*COMPLAINT_COLUMNS, "fetched_at")
-    merged = dedup.dedup_complaints(stored.unionByName(log.select(*COMPLAINT_COLUMNS, "fetched_at")))
-    assert_same_json(merged, medium, refresh.REFRESH_COMPLAINTS_SQL, ["products"])
+    jobs.merge_complaints_stream(jobs.table_stream(spark, str(tmp_path / "landing"), "api_responses"), store, complaints)
+    after = store.versions("complaints")
+    # A version per batch, and none made again.
+    assert after[:len(first)] == first and len(after) > len(first)
+    assert len(after) == len([d for d in os.listdir(f"{store.base}/stamp_log") if d.startswith("batch=")])
+    assert_same_json(store.read("complaints"), medium, refresh.REFRESH_COMPLAINTS_SQL, ["products"])
