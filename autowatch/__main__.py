@@ -15,10 +15,11 @@ import inspect
 
 from autowatch.plans import (analytics, catalog_lists, daily, exports, history, investigations, learn, live, rates,
                              refresh, responses, risk, stores, trackers)
+from autowatch.streaming import due
 from autowatch.streaming import jobs as streams
 
 MODULES = (rates, stores, trackers, responses, refresh, history, catalog_lists, exports, investigations, analytics,
-           risk, learn, daily, live, streams)
+           risk, learn, daily, live, streams, due)
 
 
 def jobs() -> dict:
