@@ -112,15 +112,22 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return sequence, offset
 
 
-def pack(pieces: DataFrame, documents: int, capacity: int, size: str = "length",
+def expected_pieces(docs: DataFrame, length: int, text: str = "text") -> int:
+    """About how many pieces texts are cut into, at some four bytes a token."""
+    found = docs.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length(F.col(text))).alias("bytes")).first()
+    return found["rows"] + (found["bytes"] or 0) // (4 * length)
+
+
+def pack(pieces: DataFrame, expected: int, capacity: int, size: str = "length",
          group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Give every piece a ``sequence_id`` and an ``offset`` in it; all other columns stay.
 
-    ``documents`` (how many texts the pieces come from) sets the number of
-    groups.  Sequences have no gaps from offset 0 on and hold at most
+    ``expected`` (about how many pieces there are) sets the number of groups of
+    ``group_pieces``, each of which is held in one task: fewer for pieces that
+    carry their tokens.  Sequences have no gaps from offset 0 on and hold at most
     ``capacity`` tokens; a null or longer ``size`` is an error.
     """
-    groups = max(1, round(documents / group_pieces))
+    groups = max(1, round(expected / group_pieces))
     taken = set(pieces.columns)
     group = next(n for n in ("group", "_group", "__group") if n not in taken)
 

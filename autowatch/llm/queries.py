@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autowatch.llm import (bpe, fingerprints, language_model, lexical_search, licenses, near_duplicates, packing, substrings,
+from autowatch.llm import (bpe, language_model, lexical_search, licenses, near_duplicates, packing, substrings,
                            toxicity, vectors, warc, web_text)
 from autowatch.llm.tokens import tokenizer_file
-from autowatch.session import new_run_dir, work_dir
+from autowatch.session import new_run_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,7 +25,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     pieces = packing.cut_documents(docs, tokenizer_file("byte_bpe_50k.json"), length=1024, end_id=2)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
-    return packing.pack(digests, docs.count(), capacity=1024).select(
+    return packing.pack(digests, packing.expected_pieces(docs, 1024), capacity=1024).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
@@ -87,27 +87,6 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     return vectors.link_vectors(_table(spark, root, "embeddings"), least=0.93)
 
 
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of each document and of an edited copy, and how alike they and the next document's are.
-
-    The edited copy has its last quarter replaced by the beginning of the next document.
-    """
-    work_dir(spark)
-    size = F.char_length("text")
-    edited = F.concat(F.expr("substring(text, 1, char_length(text) - floor(char_length(text) / 4))"),
-                      F.expr("substring(next_head, 1, cast(floor(char_length(text) / 4) as int))"))
-    signed = (fingerprints.with_next(_table(spark, root, "documents")).withColumn("edited", edited)
-              .select("id", "next_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                      fingerprints.signature(F.col("text")).alias("own"),
-                      fingerprints.signature(F.col("edited")).alias("other"))).checkpoint()
-    following = signed.groupBy(F.col("id").alias("next_id")).agg(F.min("own").alias("following"))
-    return signed.join(following, "next_id", "left").select(
-        F.col("id").alias("doc_id"), "n_chars", "edited_sha256", fingerprints.as_text(F.col("own")).alias("fingerprint"),
-        fingerprints.as_text(F.col("other")).alias("edited_fingerprint"),
-        fingerprints.likeness(F.col("own"), F.col("other")).alias("near_edited"),
-        fingerprints.likeness(F.col("own"), F.coalesce("following", F.array().cast("array<int>"))).alias("near_next"))
-
-
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of each document; ids with remainder 2 of 7 are held out from learning."""
     scored = language_model.score(_table(spark, root, "documents"), _remainder("doc_id", 7) != 2)

@@ -71,7 +71,6 @@ def test_operators_take_empty_tables(docs):
     assert near_duplicates.group_near_duplicates(none).count() == 0
     assert language_model.score(none, F.lit(True)).count() == 0
     assert bpe.encode_texts(none, tokenizer_file("word_bpe_49k.json")).count() == 0
-    assert fingerprints.with_next(none).count() == 0
     pieces = packing.cut_documents(none, tokenizer_file("byte_bpe_50k.json"), 16, 2)
     assert packing.pack(pieces, 0, 16).count() == 0
 
@@ -316,13 +315,6 @@ def test_fingerprints_weigh_repeated_lines(spark):
     assert abs(np.mean(error)) < 0.02 and np.std(error) < 0.06
 
 
-def test_next_texts(docs, texts):
-    got = by_id(fingerprints.with_next(docs), "id")
-    for k, t in texts.items():
-        following = (k + 1) % len(texts)
-        assert got[k].next_id == following and got[k].next_head == (texts[following] or "")[:len(t or "") // 4]
-
-
 def test_corpus_pipeline_keeps_columns(spark, tmp_path):
     import corpus_pipeline
 
