@@ -45,7 +45,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents' tokens in pieces, each with its place in a sequence of 1,024 tokens."""
     pieces = packing.cut_documents(docs, tokenizer_file("byte_bpe_50k.json"), length=1024, end_id=2)
-    packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")), docs.count(), capacity=1024)
+    # Ten thousand pieces with four bytes a token take some 40 MB in one task.
+    packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")), packing.expected_pieces(docs, 1024),
+                          capacity=1024, group_pieces=10_000)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids")
 
 
