@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from autowatch.llm.words import Words, in_pieces, mix, seeds
 from autowatch.operators.graph import connected_components
-from autowatch.session import work_dir
+from autowatch.session import new_run_dir, work_dir
 
 #: Minwise tokens in a sketch.
 TOKENS = 128
@@ -239,10 +239,16 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
                 linked.append(share.denominator * common >= share.numerator * (len(both) - common))
             yield batch.select(["a", "b"]).append_column("linked", pa.array(linked, pa.bool_()))
 
+    def written(ids: DataFrame) -> DataFrame:
+        """``ids`` as a table, whose size Spark knows: while it is small, no text is shuffled to find them."""
+        path = f"{new_run_dir(docs.sparkSession, 'near-duplicates')}/ids"
+        ids.write.parquet(path)
+        return docs.sparkSession.read.schema(ids.schema).parquet(path)
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         """``pairs`` with ``linked``: whether their full sets are similar enough."""
         pairs = pairs.checkpoint()
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         shingles = texts.join(wanted, "id", "left_semi").mapInArrow(sets, f"id {kind}, shingles binary")
         return (pairs.join(shingles.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
                      .join(shingles.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
@@ -267,7 +273,8 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
         # Only groups that an unconfirmed pair keeps apart can have links that a forest left out.
         apart = (checked.filter("not linked").join(groups.toDF("a", "of_a"), "a").join(groups.toDF("b", "of_b"), "b")
                         .filter("of_a <> of_b").select(F.explode(F.array("of_a", "of_b")).alias("group_id")).distinct())
-        again = groups.join(apart, "group_id", "left_semi").select("id", "group_id").checkpoint()
+        again = groups.join(apart, "group_id", "left_semi").select("id", "group_id")
+        again = written(again)
         if again.isEmpty():
             break
         fresh = (texts.join(again, "id", "left_semi").mapInArrow(partial(sketch, seed=100 + seed), columns)
