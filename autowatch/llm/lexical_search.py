@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from autowatch.llm.words import BETWEEN_TERMS, Words, in_pieces
 
 #: Terms in one index, and bytes of the texts searched for at once.
-_INDEX_TERMS, _BLOCK_BYTES = 1_500_000, 1_000_000
+_INDEX_TERMS, _BLOCK_BYTES = 1_000_000, 1_000_000
 
 
 def _spread(x: np.ndarray) -> np.ndarray:
