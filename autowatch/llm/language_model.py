@@ -6,30 +6,34 @@ level of their successors, and monotone pointers between them, all Elias-Fano
 coded, with smoothed probabilities quantised to a byte.  A query finds the
 context, then searches for the successor within that context's range.
 
-Texts ask in blocks, each sequence once, and are answered in the order in which
-they asked.  The successors of a very frequent word are dealt over several
+Texts are read once and kept as blocks of numbered tokens.  Blocks ask for each
+of their sequences once, and are answered in the order in which they asked.  The successors of a very frequent word are dealt over several
 shards, so no word makes a shard larger than others.
 """
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from autowatch.llm import blocks
-from autowatch.llm.words import Words, mix, seeds
-from autowatch.session import work_dir
+from autowatch.llm.words import Words, in_pieces, mix, seeds
+from autowatch.session import new_run_dir
 
 #: The token at the end of every text; it is also the context of a first word.
 _END = seeds(1, 23)[0]
 #: Weight of the word's own frequency against what follows its context, in occurrences.
 PRIOR = 30.0
+#: Bytes of text in a block: the larger, the fewer words and pairs are asked for again.
+BLOCK_BYTES = 12_000_000
 #: Steps of a quantised probability per halving.
 _STEPS = 8
 
@@ -134,22 +138,63 @@ def quantise(chance: np.ndarray) -> np.ndarray:
 _CHANCES = np.concatenate([[0.0], 2.0 ** (-np.arange(255) / _STEPS)])
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed by planes of bytes: small ones leave the upper planes empty."""
+    return pa.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: pa.Buffer, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * size, codec="zstd"), np.uint8).reshape(4, size)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+
+
+def _number_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts: their distinct words, most frequent first, and each text's words and end by number."""
+    first, made = TaskContext.get().partitionId() << 32, 0
+    ids, tokens, sizes, learn, held = [], [], [], [], 0
+
+    def block() -> pa.RecordBatch:
+        size, chosen = np.concatenate(sizes), np.concatenate(learn)
+        words, word, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+        order = np.argsort(-counts, kind="stable")
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        word = rank[word]
+        learned = np.bincount(word, np.repeat(chosen, size), len(words)).astype(np.uint32)
+        keys = pa.concat_arrays(ids)
+        row = {"block": pa.array([first + made], pa.int64()), "ids": pa.ListArray.from_arrays([0, len(keys)], keys),
+               **{c: pa.array([x], pa.binary()) for c, x in (
+                   ("sizes", size.tobytes()), ("learn", chosen.tobytes()), ("words", words[order].tobytes()),
+                   ("counts", learned.tobytes()), ("tokens", _packed(word)))}}
+        return pa.RecordBatch.from_arrays(list(row.values()), list(row))
+
+    for batch in in_pieces(batches, "text"):
+        words = Words(batch.column("text"), lower=True)
+        ids.append(batch.column("id"))
+        tokens.append(np.insert(words.hashes, words.bounds[1:], _END))
+        sizes.append(np.diff(words.bounds) + 1)
+        learn.append(batch.column("learn").fill_null(False).to_numpy(zero_copy_only=False))
+        held += len(words.data)
+        if held >= BLOCK_BYTES:
+            yield block()
+            ids, tokens, sizes, learn, held, made = [], [], [], [], 0, made + 1
+    if ids:
+        yield block()
+
+
 class _Block:
-    """A block's tokens: each text's words and an end, with distinct words and pairs numbered."""
+    """A block's tokens by the numbers of its distinct words, and its distinct pairs."""
 
     def __init__(self, table: pa.Table):
-        self.table = table.sort_by([("id", "ascending"), ("text", "ascending")])
-        words = Words(self.table.column("text"), lower=True)
-        tokens = np.insert(words.hashes, words.bounds[1:], _END)
-        self.sizes = np.diff(words.bounds) + 1
-        learn = self.table.column("rest").combine_chunks().field("learn").fill_null(False).to_numpy(zero_copy_only=False)
-        self.learn = np.repeat(learn, self.sizes)
-        self.words, self.word = np.unique(tokens, return_inverse=True)
-        self.counts = np.bincount(self.word, self.learn, len(self.words)).astype(np.uint32)
+        row = {c: table.column(c)[0] for c in table.column_names}
+        sizes, learn, words = (np.frombuffer(row[c].as_buffer(), t) for c, t in (("sizes", np.int64), ("learn", bool), ("words", np.uint64)))
+        self.ids, self.sizes, self.words = row["ids"].values, sizes, words
+        self.learn = np.repeat(learn, sizes)
+        self.word = _unpacked(row["tokens"].as_buffer(), len(self.learn))
 
     def pairs(self, totals: np.ndarray, shards: int, most: int) -> None:
         """Number the distinct pairs and deal them to shards, a frequent context's over several."""
-        end = np.searchsorted(self.words, _END)
+        end = np.flatnonzero(self.words == _END)[0]
         before = np.concatenate([[end], self.word[:-1]])
         keys, self.pair = np.unique(before * len(self.words) + self.word, return_inverse=True)
         self.before, self.word_after = keys // len(self.words), keys % len(self.words)
@@ -161,6 +206,10 @@ class _Block:
         self.pair_counts = np.bincount(self.pair, self.learn, len(keys)).astype(np.uint32)
 
 
+def _by_bucket(words: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    return blocks.cut(blocks.bucket_of(words, buckets), buckets)
+
+
 def _joined(rows: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(x.as_buffer(), kind) for x in rows]
 
@@ -174,12 +223,16 @@ def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text
     one row per input row.  A null or empty text is an end alone.  Words never
     seen count as one more word.
     """
-    work_dir(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), learn.alias("learn"))
-    dealt, size = blocks.deal(rows, "id", "text", ["learn"])
+    # Texts are read once; all later steps work on their numbered tokens, a fraction of the size.
+    table = new_run_dir(docs.sparkSession, "numbered-tokens") + "/blocks"
+    rows.mapInArrow(_number_tokens, f"block long, ids array<{kind}>, sizes binary, learn binary, words binary, counts binary, tokens binary"
+                    ).write.option("maxRecordsPerFile", 16).parquet(table)
+    numbered = docs.sparkSession.read.parquet(table)
+    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     shards = blocks.buckets_for(size)
-    answer = "kind int, bucket int, block int, data binary, tokens long, kinds long, ones long, twos long"
+    answer = "kind int, bucket int, block long, data binary, tokens long, kinds long, ones long, twos long"
 
     def replies(kind: int, table: pa.Table, data: list[bytes], stats: tuple = (0, 0, 0, 0)) -> pa.Table:
         n = table.num_rows
@@ -187,14 +240,15 @@ def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text
                          "data": pa.array(data, pa.binary()),
                          **{c: pa.array([s] + [0] * (n - 1), pa.int64()) for c, s in zip(("tokens", "kinds", "ones", "twos"), stats)}})
 
-    def ask_words(table: pa.Table) -> pa.Table:
-        b = _Block(table)
-        bounds = np.searchsorted(blocks.bucket_of(b.words, shards), np.arange(shards + 1))
-        full = np.flatnonzero(np.diff(bounds))
-        return pa.table({"bucket": pa.array(full, pa.int32()),
-                         "block": pa.array(np.full(len(full), table.column("block")[0].as_py()), pa.int32()),
-                         **{c: pa.array([x[bounds[i]:bounds[i + 1]].tobytes() for i in full], pa.binary())
-                            for c, x in (("words", b.words), ("counts", b.counts))}})
+    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, *data in zip(*(batch.column(c) for c in ("block", "words", "counts"))):
+                words, counts = (np.frombuffer(x.as_buffer(), t) for x, t in zip(data, (np.uint64, np.uint32)))
+                order, bounds = _by_bucket(words, shards)
+                full = np.flatnonzero(np.diff(bounds))
+                parts = [pa.array([x[order[bounds[i]:bounds[i + 1]]].tobytes() for i in full], pa.binary()) for x in (words, counts)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(full, pa.int32()), pa.array([block.as_py()] * len(full), pa.int64()), *parts], ["bucket", "block", "words", "counts"])
 
     def count_words(table: pa.Table) -> pa.Table:
         words, counts = _joined(table.column("words"), np.uint64), np.concatenate(_joined(table.column("counts"), np.uint32))
@@ -203,12 +257,15 @@ def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text
         found = np.split(total[which].astype(np.uint32), np.cumsum([len(w) for w in words])[:-1])
         return replies(1, table, [f.tobytes() for f in found], (int(total.sum()), *(int(x.sum()) for x in (total > 0, total == 1, total == 2))))
 
-    def totals_of(answers: pa.Table) -> np.ndarray:
+    def totals_of(b: _Block, answers: pa.Table) -> np.ndarray:
         mine = answers.filter(pc.equal(answers.column("kind"), 1)).sort_by("bucket")
-        return np.concatenate(_joined(mine.column("data"), np.uint32))
+        totals = np.empty(len(b.words), np.uint32)
+        totals[_by_bucket(b.words, shards)[0]] = np.concatenate(_joined(mine.column("data"), np.uint32))
+        return totals
 
     def ask_pairs(table: pa.Table, answers: pa.Table) -> pa.Table:
-        b, totals = _Block(table), totals_of(answers)
+        b = _Block(table)
+        totals = totals_of(b, answers)
         b.pairs(totals, shards, most)
         out = {c: [] for c in ("contexts", "totals", "sizes", "after", "counts")}
         full = np.flatnonzero(np.diff(b.bounds))
@@ -218,7 +275,7 @@ def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text
             for c, x in zip(out, (b.words[context], totals[context], sizes.astype(np.uint32), b.after[at].astype(np.uint32), b.pair_counts[at])):
                 out[c].append(x.tobytes())
         return pa.table({"bucket": pa.array(full, pa.int32()),
-                         "block": pa.array(np.full(len(full), table.column("block")[0].as_py()), pa.int32()),
+                         "block": pa.array(np.full(len(full), table.column("block")[0].as_py()), pa.int64()),
                          **{c: pa.array(x, pa.binary()) for c, x in out.items()}})
 
     def look_up(table: pa.Table) -> pa.Table:
@@ -242,7 +299,8 @@ def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text
         return replies(2, table, [x.tobytes() for x in np.split(found, ends)])
 
     def total_up(table: pa.Table, answers: pa.Table) -> pa.Table:
-        b, totals = _Block(table), totals_of(answers)
+        b = _Block(table)
+        totals = totals_of(b, answers)
         b.pairs(totals, shards, most)
         mine = answers.filter(pc.equal(answers.column("kind"), 2)).sort_by("bucket")
         chances = np.zeros(len(b.before))
@@ -255,17 +313,18 @@ def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text
         sums = [np.concatenate([[0], np.cumsum(x)]) for x in (
             (count > 0)[b.word], np.log10((count + 1) / (tokens + kinds + 1))[b.word], np.log10(chance)[b.pair])]
         known, base, own = (s[bounds[1:]] - s[bounds[:-1]] for s in sums)
-        return pa.table({"id": b.table.column("id"), "n_tokens": b.sizes, "n_known": known.astype(np.int64),
+        return pa.table({"id": b.ids, "n_tokens": b.sizes, "n_known": known.astype(np.int64),
                          "train_tokens": np.full(len(known), tokens), "base_score": base, "score": own})
 
-    asked = dealt.groupBy("block").applyInArrow(ask_words, "bucket int, block int, words binary, counts binary")
+    asked = numbered.select("block", "words", "counts").mapInArrow(ask_words, "bucket int, block long, words binary, counts binary")
     words = asked.groupBy("bucket").applyInArrow(count_words, answer).checkpoint()
     tokens, kinds, ones, twos = (x or 0 for x in words.agg(*(F.sum(c) for c in ("tokens", "kinds", "ones", "twos"))).first())
     discount = min(0.9, max(0.1, ones / max(1, ones + 2 * twos)))
     most = max(1000, tokens // (8 * shards))
-    pairs = dealt.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
-        ask_pairs, "bucket int, block int, contexts binary, totals binary, sizes binary, after binary, counts binary")
+    numbered = numbered.drop("counts")
+    pairs = numbered.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
+        ask_pairs, "bucket int, block long, contexts binary, totals binary, sizes binary, after binary, counts binary")
     found = pairs.groupBy("bucket").applyInArrow(look_up, answer)
-    return dealt.groupBy("block").cogroup(words.unionByName(found).groupBy("block")).applyInArrow(
+    return numbered.groupBy("block").cogroup(words.unionByName(found).groupBy("block")).applyInArrow(
         total_up, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     ).withColumnRenamed("id", key)
