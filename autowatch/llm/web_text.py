@@ -21,7 +21,8 @@ from autowatch.llm.words import in_pieces
 from autowatch.session import new_run_dir
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title|select)\b.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<svg(?![^\s/>])(?:[^>"'/]++|/(?!>)|"[^"]*+"|'[^']*+')*+/>"""
+    r"""|<(script|style|noscript|template|textarea|iframe|svg|title|select)(?![^\s/>]).*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-z][^\s/>]*)([^>]*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""",
     re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -45,6 +46,11 @@ _OTHER = frozenset(
 #: Words that leave a name's meaning as it is ("comment-list"), and first words that only tell of a layout ("no-comments").
 _PLAIN = frozenset("list area section block box item body text site".split())
 _LAYOUT = frozenset("no with without has have".split())
+#: Words of the list that may also name a subject ("share-prices", "related-work"), and those that rule this out ("share-buttons").
+_SUBJECTS = frozenset("share sharing social related recommended search notice notices alert menu cookie cookies banner promotion".split())
+_CONTROLS = frozenset(
+    "button buttons link links icon icons bar tools form field post posts article articles story stories page pages news item items "
+    "more count widget container wrapper wrap inner outer top bottom left right content facebook twitter email print".split())
 
 
 class Block(NamedTuple):
@@ -82,7 +88,9 @@ def _mark(tag: str, attributes: str, parent: str) -> bool | None:
     for name in _names(_NAMES, attributes).lower().split() if tag != "body" else ():
         words = [w for w in re.split(r"[^a-z]+", name) if w]
         other = {w for w in words if w in _OTHER or w == "header" and not inside and not {"entry", "article", "post"} & set(words)}
-        if other and words[0] not in _LAYOUT:
+        rest = {w for w in words if len(w) > 2} - other - _PLAIN
+        subject = rest and other <= _SUBJECTS and not rest & _CONTROLS
+        if other and words[0] not in _LAYOUT and not subject:
             found = found or other.issuperset(w for w in words if w not in _PLAIN)
     return found
 
@@ -112,12 +120,14 @@ def read_blocks(page: str) -> list[Block]:
     cores: list[tuple[int, ...]] = []
     parts: list[str] = []
     linked, link, head, at = 0, False, False, 0
+    # Whether the current paragraph or list item is an advert or the like itself.
+    other = False
 
     def end_block() -> None:
         nonlocal linked
         if parts:
             text = " ".join("".join(parts).split())
-            if text:
+            if text and not other:
                 out.append((Block(text, stack[-1].path, min(linked, len(text))), stack[-1]))
             parts.clear()
         linked = 0
@@ -152,6 +162,8 @@ def read_blocks(page: str) -> list[Block]:
             end_block()
             closes = bool(m[2] or m[5])
             head = tag == "head" and not closes or head and tag == "html"
+            # The ids of headings are anchors, named after what follows.
+            other = tag in ("p", "li") and not closes and bool(_mark(tag, m[4] or m[7] or "", stack[-1].path))
             if tag in _CONTAINERS:
                 if not closes:
                     stack.append(opened(tag, m[4] or m[7] or ""))
@@ -188,11 +200,24 @@ def own_path(blocks: list[Block]) -> str | None:
     return top or None
 
 
+def _article(path: str) -> str | None:
+    """The innermost article or main element on a path."""
+    while path and path.rpartition(">")[2].partition(".")[0] not in _CORES:
+        path = path.rpartition(">")[0]
+    return path or None
+
+
 def text_at(blocks: list[Block], path: str | None) -> str:
-    """The blocks at ``path`` or below it, one a line; at the page's own path if that is not within ``path``."""
+    """The blocks at ``path`` or below it, one a line.
+
+    A page whose prose is not within ``path`` is read at its own path, and one
+    with an article somewhere below ``path`` at that article.
+    """
     own = own_path(blocks)
     if own and not (path and _within(own, path)):
         path = own
+    elif own and not _article(path):
+        path = _article(own) or path
     return "\n".join(b.text for b in blocks if path and _within(b.path, path))
 
 

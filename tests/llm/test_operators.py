@@ -237,6 +237,16 @@ def test_main_text_is_whole():
     assert page_text(f"<p>Before<div class=a>{long}</div><div class=b>After</div>") == f"Before\n{body}\nAfter"
 
 
+def test_parts_named_after_their_subject_stay():
+    # Made-up pages with icons, sections named after what they tell of, and adverts in paragraphs.
+    page = ('<body><div>Site name</div><article><h1 id="search">Search</h1><svg class=i /><p>One<svg viewBox="0 0 1 1"/> two, and more of it.</p>'
+            '<svg><text>drawn</text></svg><section class="share-prices"><p>Prices rose.</p></section><section id="related-work"><p>Others did too.'
+            '</p></section><p class="advert">Buy<p>Last.</p><div class="share-buttons">Share</div><div class="related-posts">More</div></article></body>')
+    want = "Search\nOne two, and more of it.\nPrices rose.\nOthers did too.\nLast."
+    assert page_text(page) == page_text(page, "page>body") == want
+    assert page_text("<body><div>Site name</div><div><p>No article here.</p></div></body>", "page>body") == "Site name\nNo article here."
+
+
 def test_wrappers_keep_their_article():
     # Made-up pages whose wrappers are named after what stands beside the article.
     long = "<p>" + "Body text. " * 40 + "</p>"
