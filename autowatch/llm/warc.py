@@ -28,7 +28,7 @@ _END = "\r\n\r\n"
 #: Captures in a file, at most; a file is read by one task.
 FILE_CAPTURES = 4096
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_RECORD = ("type string, record_id string, concurrent_to string, refers_to string, uri string, date string, "
+_RECORD = ("type string, record_id string, concurrent_to string, refers_to string, refers_to_uri string, uri string, date string, "
            "digest string, head string, content binary")
 
 
@@ -52,24 +52,26 @@ def write_captures(pages: DataFrame, folder: str, key: str = "page_id", url: str
     """Write one capture per row to gzipped WARC files in ``folder``, which must not exist.
 
     Of rows with equal payloads of at least ``least_bytes``, the one with the
-    largest key is stored as the response and the others revisit it; rows
-    without a key are all responses.  A null page has an empty payload; a null
+    largest key is stored as the response and the others revisit it, naming its
+    target and date; rows without a key, and those that repeat that largest key,
+    are all responses.  A key with several payloads is one capture for each.  A null page has an empty payload; a null
     url leaves out the target.  Line breaks in a url are percent-encoded.
     """
-    rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.coalesce(page, F.lit("")).alias("payload"))
-    keys = (rows.filter(F.col("id").isNotNull() & (F.octet_length("payload") >= least_bytes))
-                .select("id", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("size")))
+    uri = F.replace(F.replace(F.col(url), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+    rows = (pages.select(F.col(key).alias("id"), uri.alias("uri"), F.coalesce(page, F.lit("")).alias("payload"))
+                 .withColumn("digest", base32_sha1(F.col("payload"))))
+    keys = rows.filter(F.col("id").isNotNull() & (F.octet_length("payload") >= least_bytes)).select("id", "digest", "uri")
     # Copies as a table have a known size: Spark broadcasts them only while they are few.
     table = new_run_dir(pages.sparkSession, "revisits") + "/copies"
-    first = keys.groupBy("digest", "size").agg(F.max("id").alias("original"), F.count("*").alias("n")).filter("n > 1")
-    keys.join(first, ["digest", "size"]).filter("id <> original").select("id", "original").distinct().write.parquet(table)
-    rows = rows.join(pages.sparkSession.read.parquet(table), "id", "left")
+    first = (keys.groupBy("digest").agg(F.max(F.struct("id", "uri")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+                 .select("digest", F.col("first.id").alias("original"), F.col("first.uri").alias("original_uri")))
+    (keys.select("id", "digest").join(first, "digest").filter("id <> original").distinct().write.parquet(table))
+    rows = rows.join(pages.sparkSession.read.parquet(table), ["id", "digest"], "left")
 
     captures = rows.select("*", F.expr("uuid()").alias("response"), F.expr("uuid()").alias("request"),
-                           F.expr("uuid()").alias("metadata"), base32_sha1(F.col("payload")).alias("digest"),
+                           F.expr("uuid()").alias("metadata"),
                            F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
-                                         "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
-                           F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")).alias("uri"))
+                                         "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"))
     common = [("WARC-Target-URI", F.col("uri")), ("WARC-Date", F.col("date"))]
     beside = ("WARC-Concurrent-To", F.concat(F.lit("<urn:uuid:"), "response", F.lit(">")))
     sha = ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"))
@@ -84,7 +86,9 @@ def write_captures(pages: DataFrame, folder: str, key: str = "page_id", url: str
         _record("request", F.col("request"), [*common, beside, http],
                 F.concat(F.lit("GET "), F.when(target == "", "/").otherwise(target), F.lit(" HTTP/1.1\r\nHost: "), host, F.lit(_END))),
         F.when(F.col("original").isNull(), _record("response", F.col("response"), [*common, sha, http], F.concat(head, "payload")))
-         .otherwise(_record("revisit", F.col("response"), [*common, sha, ("WARC-Profile", F.lit(_REVISIT)), http], head)),
+         .otherwise(_record("revisit", F.col("response"), [*common, sha, ("WARC-Refers-To-Target-URI", F.col("original_uri")),
+                                                             ("WARC-Refers-To-Date", F.col("date")),
+                                                             ("WARC-Profile", F.lit(_REVISIT)), http], head)),
         _record("metadata", F.col("metadata"), [*common, beside, ("Content-Type", F.lit("application/warc-fields"))], fields))
     captures.select(F.explode(records)).write.option("maxRecordsPerFile", 3 * file_captures).text(
         folder, compression="gzip", lineSep=_END)
@@ -109,7 +113,7 @@ def _parse(file: BinaryIO) -> Iterator[tuple]:
         if headers.get("content-type", "").startswith("application/http"):
             head, _, block = block.partition(_END.encode())
         yield (headers.get("warc-type"), *((headers.get(f"warc-{h}") or "").strip("<>") or None for h in
-               ("record-id", "concurrent-to", "refers-to", "target-uri", "date")),
+               ("record-id", "concurrent-to", "refers-to", "refers-to-target-uri", "target-uri", "date")),
                (headers.get("warc-payload-digest") or "").removeprefix("sha1:") or None, head.decode("utf-8", "replace"), block)
 
 
@@ -151,7 +155,7 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     record whose response is missing makes no row.
     """
     records = read_records(spark, folder)
-    whole = F.struct("type", "record_id", "uri", "date", "digest", "head", "content")
+    whole = F.struct("type", "record_id", "refers_to_uri", "uri", "date", "digest", "head", "content")
     part = F.struct("record_id", "date", "head", "content")
     return (records.filter(F.col("type").isin("request", "response", "revisit", "metadata"))
                    .groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id"))

@@ -207,6 +207,21 @@ def test_captures_come_back(spark, tmp_path):
         body = (html[k] or "").encode()
         assert r.response.digest == base64.b32encode(hashlib.sha1(body).digest()).decode()
         assert bytes(r.response.content) == (b"" if r.to else body) and r.request.head.startswith("GET ")
+        assert r.response.refers_to_uri == (got[int(r.to)].response.uri if r.to else None)
+
+
+def test_pages_with_one_key_stay_apart(spark, tmp_path):
+    # Made-up rows: key 1 with two payloads, each of which a later key repeats; key 3 twice over.
+    rows = [(1, "http://a.example", "x"), (1, "http://a.example", "y"), (2, "http://b.example", "x"), (3, "http://c.example", "y"),
+            (3, "http://c.example", "y")]
+    warc.write_captures(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/w")
+    got = warc.read_captures(spark, f"{tmp_path}/w").select("response.type", "response.uri", "response.refers_to_uri").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        ("revisit", "http://a.example", "http://b.example"), ("revisit", "http://a.example", "http://c.example"),
+        ("response", "http://b.example", None), *[("response", "http://c.example", None)] * 2], key=str)
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_captures(none, f"{tmp_path}/none")
+    assert warc.read_captures(spark, f"{tmp_path}/none").count() == 0
 
 
 def test_main_text_without_the_rest(spark):
