@@ -1,9 +1,11 @@
 """Streaming jobs over landed responses and complaint rows.
 
-Each job reads a stored table folder as a file stream (new files become new
-micro-batches) and runs with ``trigger(availableNow=True)``: it processes
-everything landed so far, then stops, and a later run continues from its
-checkpoint.
+Each job reads a stored table folder as a file stream and runs with
+``trigger(availableNow=True)``: it processes everything landed so far, then
+stops, and a later run continues from its checkpoint.  All files that landed
+since the last run make one batch.  Each batch rewrites a store or visits every
+partition of the state, so the cost of a run does not depend on how many files
+its rows came in.
 
 Two sink patterns are used:
 
@@ -38,15 +40,16 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 VEHICLE_KEY = ["modelYear", "make", "model"]
 
 
-def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of stored table ``name`` under ``root``.
+def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the files of stored table ``name`` under ``root``, all new ones in one batch unless told otherwise.
 
     The table is either a folder of part files (each file a new arrival) or
     a single file, which a file stream picks out of its folder by name.
     """
     fs, p = filesystem(spark, f"{root.rstrip('/')}/{name}.parquet")
-    r = (spark.readStream.schema(TABLE_SCHEMAS[name])
-         .option("maxFilesPerTrigger", files_per_batch))
+    r = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if files_per_batch:
+        r = r.option("maxFilesPerTrigger", files_per_batch)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return r.option("pathGlobFilter", "*.parquet").parquet(str(p))
     return r.option("pathGlobFilter", f"{name}.parquet").parquet(root)

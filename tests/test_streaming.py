@@ -1,4 +1,5 @@
 import os
+from functools import partial
 
 import pytest
 
@@ -25,9 +26,11 @@ def split_root(spark, medium, tmp_path_factory):
     return root
 
 
-@pytest.mark.parametrize("which", ["single", "split"])
-def test_streams_equal_batch_results(spark, medium, split_root, which):
+@pytest.mark.parametrize("which", ["single", "split", "batches"])
+def test_streams_equal_batch_results(spark, medium, split_root, which, monkeypatch):
     root = medium if which == "single" else split_root
+    if which == "batches":
+        monkeypatch.setattr(jobs, "table_stream", partial(jobs.table_stream, files_per_batch=1))
     assert_same_json(jobs.stream_merge_complaints(spark, root), medium,
                      refresh.REFRESH_COMPLAINTS_SQL, ["products"])
     assert_same(jobs.stream_tracker_updates(spark, root), medium, trackers.RECORD_FETCH_SQL)
@@ -37,6 +40,15 @@ def test_streams_equal_batch_results(spark, medium, split_root, which):
     assert_same(jobs.stream_response_health(spark, root), medium, HEALTH_SQL)
 
 
+@pytest.mark.parametrize("module,query", [
+    (jobs, "stream_merge_complaints"),
+])
+def test_files_landed_together_are_one_batch(spark, split_root, tmp_path, monkeypatch, module, query):
+    monkeypatch.setattr(module, "new_run_dir", lambda spark, name: str(tmp_path))
+    getattr(module, query)(spark, split_root)
+    assert len(list(tmp_path.glob("*checkpoint/commits/[0-9]*"))) == 1
+
+
 def test_merge_stream_restarts_from_its_checkpoint(spark, medium, tmp_path):
     from autowatch.sources.store import Store
     from autowatch.sources.tables import read_table
