@@ -45,6 +45,7 @@ def test_streams_equal_batch_results(spark, medium, split_root, which, monkeypat
     (jobs, "stream_response_health"),
     (jobs, "stream_severe_complaint_alerts"),
     (jobs, "stream_new_complaints_daily"),
+    (jobs, "stream_dedup_responses"),
 ])
 def test_files_landed_together_are_one_batch(spark, split_root, tmp_path, monkeypatch, module, query):
     monkeypatch.setattr(module, "new_run_dir", lambda spark, name: str(tmp_path))
