@@ -4,7 +4,7 @@ from functools import partial
 import pytest
 
 from autowatch.plans import refresh, responses, trackers
-from autowatch.streaming import jobs
+from autowatch.streaming import due, jobs
 from tests.conftest import assert_same, assert_same_json
 
 NEW_DAILY_SQL = jobs.NEW_COMPLAINTS_DAILY_SQL
@@ -46,6 +46,7 @@ def test_streams_equal_batch_results(spark, medium, split_root, which, monkeypat
     (jobs, "stream_severe_complaint_alerts"),
     (jobs, "stream_new_complaints_daily"),
     (jobs, "stream_dedup_responses"),
+    (due, "stream_due_keys"),
 ])
 def test_files_landed_together_are_one_batch(spark, split_root, tmp_path, monkeypatch, module, query):
     monkeypatch.setattr(module, "new_run_dir", lambda spark, name: str(tmp_path))
