@@ -15,6 +15,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
+from autowatch.functions.hashing import mix, seeds
+
 SPACES = b" \t\n\v\f\r"
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
@@ -26,23 +28,6 @@ _LOWER[65:91] += 32
 #: Odd multipliers of the byte and the word polynomials.
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 _MASK = (1 << 64) - 1
-
-
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread every bit of 64-bit values over the whole word (a bijection)."""
-    x = x ^ (x >> np.uint64(30))
-    x = x * np.uint64(0xBF58476D1CE4E5B9)
-    x ^= x >> np.uint64(27)
-    x *= np.uint64(0x94D049BB133111EB)
-    x ^= x >> np.uint64(31)
-    return x
-
-
-def seeds(n: int, seed: int = 0) -> np.ndarray:
-    """``n`` well-spread 64-bit constants, the same on every machine."""
-    return mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(_BYTE_BASE) + np.uint64(seed))
-
-
 _BYTE_CODE = seeds(256, 7)
 
 
