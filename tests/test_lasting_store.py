@@ -1,7 +1,9 @@
 """Runs that go on from each other on one store."""
 
 import datetime as dt
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from autowatch.operators import analytics as A
@@ -121,3 +123,9 @@ def test_counts_read_no_wide_columns(spark, small):
     part = dedup.dedup_complaints(complaints, needed=["vin"])
     assert "summary" not in part.columns
     assert whole.exceptAll(part.select(*whole.columns)).count() == 0
+
+
+def test_versions_are_packed_tightly(spark, tmp_path):
+    path = Store(spark, str(tmp_path)).commit("rows", spark.range(10).coalesce(1), "run")
+    (file,) = Path(path).glob("*.parquet")
+    assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
