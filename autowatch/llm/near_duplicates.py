@@ -44,6 +44,8 @@ _MARGIN = 0.1
 #: Documents of a leaf that are compared in one task, and below which none are branched.
 _LEAF, _SMALL = 4096, 256
 _BUCKET_ROWS = 20_000
+#: Shingles that are sketched at a time, so that they stay in a processor's cache.
+_CACHED = 32_000
 #: How often groups are compared again where unconfirmed links kept them apart.
 _AGAIN = 2
 
@@ -58,9 +60,14 @@ def _sketches(hashes: np.ndarray, bounds: np.ndarray, seed: int) -> np.ndarray:
     """The minwise tokens of each non-empty set, one row per set."""
     full = bounds[:-1][bounds[:-1] < bounds[1:]]
     out = np.empty((len(full), TOKENS), np.uint32)
-    if len(full):
-        for j, factor in enumerate(seeds(TOKENS, seed)):
-            out[:, j] = np.minimum.reduceat((hashes * (factor | np.uint64(1))) >> np.uint64(32), full)
+    factors = seeds(TOKENS, seed) | np.uint64(1)
+    firsts = np.flatnonzero(np.diff(full // _CACHED, prepend=-1))
+    for a, b in zip(firsts, np.append(firsts[1:], len(full))):
+        part = hashes[full[a]:full[b] if b < len(full) else None]
+        products = np.empty_like(part)
+        for j, factor in enumerate(factors):
+            np.multiply(part, factor, out=products)
+            out[a:b, j] = np.minimum.reduceat(products, full[a:b] - full[a]) >> np.uint64(32)
     return out
 
 

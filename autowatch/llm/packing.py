@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from autowatch.llm.tokens import encoder
+from autowatch.llm.tokens import array_encoder
 from autowatch.llm.words import in_pieces
 
 #: Pieces packed together, on average.
@@ -37,11 +37,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int, end_id: int,
     kind = docs.schema[key].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
+        encode = array_encoder(tokenizer)
         for batch in in_pieces(batches, "text"):
             rows, numbers, starts, sizes, ids = [], [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                found = np.array([*encode(text or ""), end_id], np.dtype("<u4"))
+                found = np.append(encode(text or ""), np.uint32(end_id)).astype("<u4", copy=False)
                 start, end = 0, len(found) % length or length
                 for number in range(math.ceil(len(found) / length)):
                     rows.append(row)

@@ -7,6 +7,7 @@ import os
 from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -46,8 +47,8 @@ def _plain_byte_level(spec: dict) -> bool:
 
 
 @lru_cache(maxsize=4)
-def encoder(path: str) -> Callable[[str], list[int]]:
-    """A function from a text to its ids, without special tokens around it.
+def array_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids (unsigned 32-bit), without special tokens around it.
 
     A plain byte-level vocabulary is run by tiktoken, which gives the same ids
     several times faster; every other file by the tokenizers library.
@@ -56,8 +57,8 @@ def encoder(path: str) -> Callable[[str], list[int]]:
     library.no_truncation()
     library.no_padding()
 
-    def whole(text: str) -> list[int]:
-        return library.encode(text, add_special_tokens=False).ids
+    def whole(text: str) -> np.ndarray:
+        return np.array(library.encode(text, add_special_tokens=False).ids, np.uint32)
 
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
@@ -68,9 +69,15 @@ def encoder(path: str) -> Callable[[str], list[int]]:
     ranks = {bytes(code[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     fast = tiktoken.Encoding("file", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
-    def ids(text: str) -> list[int]:
+    def ids(text: str) -> np.ndarray:
         if len(text) > _LONG_PIECE and max(map(len, text.split(" "))) > _LONG_PIECE or " " * _LONG_PIECE in text:
             return whole(text)
-        return fast.encode(text, allowed_special="all")
+        return fast.encode_to_numpy(text, allowed_special="all")
 
     return ids
+
+
+def encoder(path: str) -> Callable[[str], list[int]]:
+    """As ``array_encoder``, with lists of ids."""
+    ids = array_encoder(path)
+    return lambda text: ids(text).tolist()

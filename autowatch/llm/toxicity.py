@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,30 @@ def _shared(grams: np.ndarray, order: int) -> np.ndarray:
     return chance[_find(below, grams & np.uint64((1 << 8 * (order - 1)) - 1))[0]]
 
 
+class _Places:
+    """Finds values among sorted distinct keys by a hash table, many times faster than by bisection.
+
+    A slot holds one key; of keys that share a slot, the others are found by bisection.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self.shift = np.uint64(64 - (8 * len(keys)).bit_length())
+        self.slots = np.full(1 << 64 - int(self.shift), -1, np.int32)
+        self.slots[self._slot(keys)] = np.arange(len(keys), dtype=np.int32)
+
+    def _slot(self, values: np.ndarray) -> np.ndarray:
+        return (values * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_find``; the place of a value that is no key means nothing."""
+        at = self.slots[self._slot(wanted)]
+        found = self.keys[at] == wanted
+        rest = np.flatnonzero(~found & (at >= 0))
+        at[rest], found[rest] = _find(self.keys, wanted[rest])
+        return at, found
+
+
 @dataclass
 class SpellingModels:
     """Log-likelihood ratios (toxic to ordinary) of seen byte sequences and of seen histories."""
@@ -114,15 +139,20 @@ class SpellingModels:
         return cls(order, grams, np.log(chance(toxic, total_t, kinds_t) / chance(ordinary, total_o, kinds_o)),
                    histories, np.log(rest(total_t, kinds_t) / rest(total_o, kinds_o)))
 
+    @cached_property
+    def _places(self) -> tuple[_Places, _Places]:
+        return _Places(self.grams), _Places(self.histories)
+
     def compare(self, texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """Per text, the difference of its log-likelihoods over its number of characters; 0 without words."""
         words = Words(texts, lower=True)
         if not len(words) or not len(self.grams):
             return np.zeros(len(words.bounds) - 1)
         grams, bounds, which = _spellings(words, self.order)
-        at, seen = _find(self.grams, grams)
+        of_grams, of_histories = self._places
+        at, seen = of_grams.find(grams)
         ratio = self.ratios[at]
-        at, known = _find(self.histories, grams[~seen] >> np.uint64(8))
+        at, known = of_histories.find(grams[~seen] >> np.uint64(8))
         ratio[~seen] = np.where(known, self.history_ratios[at], 0)
         total = np.concatenate([[0], np.cumsum(ratio)])
         of_word = (total[bounds[1:]] - total[bounds[:-1]])[which]

@@ -275,6 +275,26 @@ def test_wrappers_keep_their_article():
     assert page_text(f"<body><form id=page><div>{long}</div><div class=site-footer>end</div></form></body>") == body
 
 
+def test_places_of_sequences_match_bisection():
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 7, 5000):
+        keys = np.unique(rng.integers(0, 4 * n, n).astype(np.uint64) << np.uint64(20))
+        wanted = np.concatenate([keys, rng.integers(0, 4 * n, 1000).astype(np.uint64) << np.uint64(20)])
+        (at, found), (true_at, true) = toxicity._Places(keys).find(wanted), toxicity._find(keys, wanted)
+        assert (found == true).all() and (at[true] == true_at[true]).all()
+
+
+def test_sketches_in_parts_match_the_definition(monkeypatch):
+    rng = np.random.default_rng(4)
+    sizes = np.array([0, 3, 40, 0, 1, 9, 200, 5, 0])
+    hashes, bounds = rng.integers(0, 2**63, sizes.sum()).astype(np.uint64), np.concatenate([[0], np.cumsum(sizes)])
+    factors = near_duplicates.seeds(near_duplicates.TOKENS, 11) | np.uint64(1)
+    want = [[int((hashes[a:b] * f).min()) >> 32 for f in factors] for a, b in zip(bounds, bounds[1:]) if a < b]
+    for cached in (1, 16, 10**6):
+        monkeypatch.setattr(near_duplicates, "_CACHED", cached)
+        assert near_duplicates._sketches(hashes, bounds, 11).tolist() == want
+
+
 def test_toxic_texts_are_told_apart(spark):
     # Made-up words stand for insults: stems with changing endings.
     rng = np.random.default_rng(7)
